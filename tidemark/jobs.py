@@ -194,3 +194,301 @@ def stale_symbols(spark: SparkSession, base: str, max_gap_days: int = 14) -> Dat
     """Watched symbols whose stored history stopped or never started."""
     t = Tables(spark, base)
     return history.stale_symbols(t.watch_lists, t.market_bars, max_gap_days)
+
+
+# ------------------------------------------------------------- feeds and loads
+
+def _eod(spark: SparkSession, base: str):
+    from tidemark.plans.loads import EndOfDay
+
+    return EndOfDay(Tables(spark, base))
+
+
+def _after(spark: SparkSession, base: str):
+    from tidemark.plans.post_load import AfterLoad
+
+    return AfterLoad(_eod(spark, base))
+
+
+def _fresh_warehouse(spark: SparkSession, base: str):
+    """A warehouse in a new work folder, seeded with the stored tables of ``base``."""
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import open_warehouse
+
+    t = Tables(spark, base)
+    seed = {"asset_master": t.asset_master, "market_bars": t.market_bars,
+            "governance_audits": t.governance_audits}
+    return open_warehouse(spark, new_work_dir(spark, "warehouse"), seed)
+
+
+def parse_price_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Typed price records with lineage and conversion failures."""
+    return _eod(spark, base).parsed_price
+
+
+def parse_symbol_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Symbol-list records with both name fields and the payload's naming."""
+    return _eod(spark, base).parsed_symbols
+
+
+def unusable_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Landed payloads whose body is not a usable array, classified."""
+    return _eod(spark, base).unusable
+
+
+def asset_master_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's gap-filled dimension batch."""
+    return _eod(spark, base).asset_rows
+
+
+def missing_watch_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Per run with a usable symbol feed, the watched symbols it lacks."""
+    from tidemark.operators.assets import missing_watch_symbols as op
+
+    e = _eod(spark, base)
+    return op(e.parsed_symbols, e.t.watch_lists, e.t.fallback_names, e.t.eod_runs)
+
+
+def rejected_asset_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Runs whose dimension batch is skipped, with the reason; also written as a table."""
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import write_table
+
+    out = _eod(spark, base).rejected_asset_loads
+    return write_table(spark, out, new_work_dir(spark, "quarantine/asset_batches"))
+
+
+def fallback_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, dimension rows from the feed and from the fallback list."""
+    from tidemark.operators.assets import fallback_usage as op
+
+    e = _eod(spark, base)
+    return op(e.asset_rows, e.t.watch_lists, e.t.eod_runs, e.parsed_symbols)
+
+
+def rejected_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Price payloads rejected whole, with the reason.
+
+    The rejected payloads' raw records are written to a quarantine table.
+    """
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import write_table
+
+    e = _eod(spark, base)
+    rejected = e.rejected_payloads
+    raw = e.t.price_feed.join(rejected.select("payload_id", "reason"), "payload_id", "inner")
+    write_table(spark, raw, new_work_dir(spark, "quarantine/price_payloads"))
+    return rejected
+
+
+def accepted_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Typed records of accepted price payloads, ready to merge."""
+    return _eod(spark, base).accepted_bars
+
+
+def collapse_bar_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming bars folded to one per symbol and date."""
+    return _eod(spark, base).collapsed_bars()
+
+
+def payload_status(spark: SparkSession, base: str) -> DataFrame:
+    """One status row per landed price payload."""
+    return _eod(spark, base).payload_status
+
+
+def audit_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """The audit keys each run must produce."""
+    return _eod(spark, base).audit_keys.drop("started_at")
+
+
+def unassessed_audits(spark: SparkSession, base: str) -> DataFrame:
+    """Audit keys with no assessment for that symbol and date."""
+    e = _eod(spark, base)
+    assessed = e.t.assessments.select("trading_symbol", "audit_date")
+    return e.audit_keys.join(assessed, ["trading_symbol", "audit_date"], "left_anti").select(
+        "run_id", "trading_symbol", "audit_date"
+    )
+
+
+def rejected_audits(spark: SparkSession, base: str) -> DataFrame:
+    """Audits skipped because their symbol is unknown to the run; written as a quarantine table."""
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import write_table
+
+    out = _eod(spark, base).rejected_audits()
+    return write_table(spark, out, new_work_dir(spark, "quarantine/audits"))
+
+
+def load_asset_master(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert every run's applied dimension batch and return the new dimension."""
+    e = _eod(spark, base)
+    wh = _fresh_warehouse(spark, base)
+    wh.replace("asset_master", e.loaded_assets(wh.table("asset_master")))
+    return wh.table("asset_master")
+
+
+def load_market_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Merge accepted payloads into the bars; only touched month partitions are rewritten."""
+    from tidemark.plans.writes import write_loaded_bars
+
+    e = _eod(spark, base)
+    wh = _fresh_warehouse(spark, base)
+    write_loaded_bars(wh, e)
+    return wh.table("market_bars")
+
+
+def load_governance_audits(spark: SparkSession, base: str) -> DataFrame:
+    """Score and upsert each run's audits; only touched month partitions are rewritten."""
+    from tidemark.plans.writes import write_loaded_audits
+
+    e = _eod(spark, base)
+    wh = _fresh_warehouse(spark, base)
+    write_loaded_audits(wh, e)
+    return wh.table("governance_audits")
+
+
+def load_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per run and watched symbol, rows loaded or why none; written as a table."""
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import write_table
+
+    out = _eod(spark, base).load_summary()
+    return write_table(spark, out, new_work_dir(spark, "summaries/load_summary"))
+
+
+def end_of_day_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run every landed run's loads into a warehouse and return one summary row per run."""
+    from tidemark.plans.writes import run_end_of_day
+
+    return run_end_of_day(spark, _eod(spark, base), _fresh_warehouse(spark, base))
+
+
+def open_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Create the warehouse tables from the stored tables, register them, list them."""
+    from tidemark.plans.writes import describe_warehouse
+
+    return describe_warehouse(_fresh_warehouse(spark, base))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def symbol_mismatch_records(spark: SparkSession, base: str) -> DataFrame:
+    """Price records whose symbol differs from the requested one."""
+    from tidemark.plans import monitoring
+
+    return monitoring.symbol_mismatch_records(_eod(spark, base).parsed_price)
+
+
+def bar_revision_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How often the feed repeats or restates a bar."""
+    from tidemark.plans import monitoring
+
+    return monitoring.bar_revision_profile(_eod(spark, base).parsed_price)
+
+
+def replayed_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Price payloads delivered again under new ids with identical content."""
+    from tidemark.plans import monitoring
+
+    return monitoring.replayed_payloads(Tables(spark, base).price_feed)
+
+
+def late_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Price payloads that landed after their run finished."""
+    from tidemark.plans import monitoring
+
+    t = Tables(spark, base)
+    return monitoring.late_payloads(t.price_feed, t.eod_runs)
+
+
+def capped_symbol_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Runs whose symbol list hit the vendor's 500-record cap."""
+    from tidemark.operators.assets import feed_usability
+    from tidemark.plans import monitoring
+
+    e = _eod(spark, base)
+    return monitoring.capped_symbol_feeds(
+        e.parsed_symbols, e.t.watch_lists, feed_usability(e.parsed_symbols, e.t.eod_runs)
+    )
+
+
+def watchlist_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, watched symbols known, with bars and with a baseline."""
+    from tidemark.plans import monitoring
+
+    t = Tables(spark, base)
+    return monitoring.watchlist_coverage(t.eod_runs, t.watch_lists, t.asset_master,
+                                         t.market_bars, t.score_baselines)
+
+
+def watchlist_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols added or dropped between a desk's consecutive runs."""
+    from tidemark.plans import monitoring
+
+    t = Tables(spark, base)
+    return monitoring.watchlist_changes(t.eod_runs, t.watch_lists)
+
+
+def resume_stopped_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Watched symbols a stopped run never fetched, and the run restarting it."""
+    from tidemark.plans import monitoring
+
+    t = Tables(spark, base)
+    return monitoring.resume_stopped_runs(t.eod_runs, t.watch_lists, t.price_feed)
+
+
+def name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct company names offered per symbol."""
+    from tidemark.plans import monitoring
+
+    e = _eod(spark, base)
+    return monitoring.name_variants(e.parsed_symbols, e.t.fallback_names, e.t.asset_master)
+
+
+# ----------------------------------------------------------------- post load
+
+def end_of_day_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """The post-load report for the run dates."""
+    return _after(spark, base).end_of_day_exceptions()
+
+
+def report_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Report keys the loads add, remove or change."""
+    return _after(spark, base).report_delta()
+
+
+def refresh_report_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh a stored report extract, rewriting only the months with changed keys."""
+    from tidemark.plans.writes import refresh_extract
+
+    return refresh_extract(spark, _after(spark, base))
+
+
+def desk_exception_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's slice of the post-load report."""
+    return _after(spark, base).desk_exception_report()
+
+
+def desk_violation_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, reported, scored and flagged rows of its slice."""
+    return _after(spark, base).desk_violation_summary()
+
+
+def restated_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Stored bars whose close or volume the feed restates."""
+    return _after(spark, base).restated_bars()
+
+
+def dimension_name_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Company names the loads add or overwrite."""
+    return _after(spark, base).dimension_name_changes()
+
+
+def unscored_loaded_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Inserted bars that can never be flagged for lack of a scored audit."""
+    return _after(spark, base).unscored_loaded_bars()
+
+
+def approx_distinct_symbols_loaded(spark: SparkSession, base: str) -> DataFrame:
+    """Per run date, the approximate number of distinct symbols loaded."""
+    return _after(spark, base).approx_distinct_symbols_loaded()
