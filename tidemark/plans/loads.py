@@ -16,6 +16,7 @@ dimension holds the symbol, so no run-by-run loop is needed.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -36,23 +37,43 @@ BAR_COLUMNS = ["trading_symbol", "trading_date", "open_price", "high_price", "lo
 
 
 class EndOfDay:
-    """All derived inputs of the landed window's runs, as lazy DataFrames."""
+    """All derived inputs of the landed window's runs.
 
-    def __init__(self, tables: Tables):
+    With ``stage=True`` (the default) every intermediate that several outputs
+    share (parsed feeds, batches, quarantines, accepted rows, audit batch) is
+    written once as Parquet below the shared work folder and read back. That
+    cuts the lineage at a reliable copy: downstream plans stay small, the JSON
+    is parsed once, and a lost executor re-reads the staged files instead of
+    recomputing the whole feed pipeline.
+    """
+
+    def __init__(self, tables: Tables, stage: bool = True):
         self.t = tables
+        self.stage = stage
+        self._folder = None
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stage:
+            return df
+        from tidemark.session import new_work_dir
+        from tidemark.sources.warehouse import write_table
+
+        if self._folder is None:
+            self._folder = new_work_dir(self.t.spark, "staged")
+        return write_table(self.t.spark, df, os.path.join(self._folder, name))
 
     # ------------------------------------------------------------ feeds
     @cached_property
     def parsed_price(self) -> DataFrame:
-        return parse_price_feed(self.t.price_feed)
+        return self._keep("parsed_price", parse_price_feed(self.t.price_feed))
 
     @cached_property
     def parsed_symbols(self) -> DataFrame:
-        return parse_symbol_feed(self.t.symbol_feed)
+        return self._keep("parsed_symbols", parse_symbol_feed(self.t.symbol_feed))
 
     @cached_property
     def unusable(self) -> DataFrame:
-        return unusable_payloads(self.t.price_feed, self.t.symbol_feed)
+        return self._keep("unusable", unusable_payloads(self.t.price_feed, self.t.symbol_feed))
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -61,9 +82,9 @@ class EndOfDay:
     # ----------------------------------------------------------- assets
     @cached_property
     def asset_rows(self) -> DataFrame:
-        return asset_ops.asset_master_rows(
+        return self._keep("asset_rows", asset_ops.asset_master_rows(
             self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.t.eod_runs
-        )
+        ))
 
     @cached_property
     def rejected_asset_loads(self) -> DataFrame:
@@ -75,7 +96,7 @@ class EndOfDay:
 
     @cached_property
     def known(self) -> DataFrame:
-        return asset_ops.known_since(self.t.asset_master, self.applied_asset_rows)
+        return self._keep("known", asset_ops.known_since(self.t.asset_master, self.applied_asset_rows))
 
     def is_known(self, symbol_col: str = SYMBOL) -> F.Column:
         return F.coalesce(F.col("known_since") <= F.col("started_at"), F.lit(False))
@@ -130,17 +151,18 @@ class EndOfDay:
             .when(F.col("_bad"), F.lit("bad_value"))
             .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown_symbol"))
         )
-        return judged.select(PAYLOAD, RUN, "requested_symbol", "landed_at", "records",
-                             reason.alias("reason")).where(F.col("reason").isNotNull())
+        return self._keep("rejected_payloads", judged.select(
+            PAYLOAD, RUN, "requested_symbol", "landed_at", "records", reason.alias("reason")
+        ).where(F.col("reason").isNotNull()))
 
     @cached_property
     def accepted_bars(self) -> DataFrame:
         """Typed records of usable, non-rejected price payloads, one row each."""
         unusable_ids = self.unusable.where(F.col("feed") == "price").select(PAYLOAD)
         dropped = unusable_ids.unionByName(self.rejected_payloads.select(PAYLOAD))
-        return self.parsed_price.join(dropped, PAYLOAD, "left_anti").select(
+        return self._keep("accepted_bars", self.parsed_price.join(dropped, PAYLOAD, "left_anti").select(
             PAYLOAD, "record_pos", RUN, "landed_at", *BAR_COLUMNS
-        )
+        ))
 
     @cached_property
     def bar_order(self) -> F.Column:
@@ -199,13 +221,13 @@ class EndOfDay:
             .when(F.col("reason").isNotNull(), F.lit("rejected"))
             .otherwise(F.lit("accepted"))
         )
-        return joined.select(
+        return self._keep("payload_status", joined.select(
             PAYLOAD, RUN, "requested_symbol", "landed_at", status.alias("status"),
             F.when(F.col("_unusable"), F.lit(None)).otherwise(F.col("reason")).alias("reason"),
             F.when(F.col("_unusable"), F.lit(0))
             .otherwise(F.coalesce(F.col("_records"), F.lit(0)))
             .cast("long").alias("records"),
-        )
+        ))
 
     # ----------------------------------------------------------- audits
     @cached_property
@@ -223,11 +245,11 @@ class EndOfDay:
     @cached_property
     def audit_batch(self) -> DataFrame:
         """Audit keys with scores (NULL when unassessed) and whether the run knows the symbol."""
-        return (
+        return self._keep("audit_batch", (
             self.audit_keys.join(self.scored, [SYMBOL, "audit_date"], "left")
             .join(self.known, SYMBOL, "left")
             .withColumn("_known", self.is_known())
-        )
+        ))
 
     def rejected_audits(self) -> DataFrame:
         return self.audit_batch.where(~F.col("_known")).select(

@@ -23,7 +23,15 @@ class AfterLoad:
         self.t = eod.t
 
     def new_tables(self):
-        return self.eod.loaded_bars(), self.eod.loaded_assets(), self.eod.loaded_audits()
+        """The loaded bars, dimension and audits, each computed once and staged."""
+        if not hasattr(self, "_new"):
+            e = self.eod
+            self._new = (
+                e._keep("loaded_bars", e.loaded_bars()),
+                e._keep("loaded_assets", e.loaded_assets()),
+                e._keep("loaded_audits", e.loaded_audits()),
+            )
+        return self._new
 
     def new_report(self) -> DataFrame:
         bars, assets, audits = self.new_tables()
@@ -117,7 +125,7 @@ class AfterLoad:
         """Symbols whose company name the loads add or overwrite."""
         old = self.t.asset_master.select(SYMBOL, F.col("company_name").alias("old_name"),
                                          F.lit(True).alias("_old"))
-        new = self.eod.loaded_assets().select(SYMBOL, F.col("company_name").alias("new_name"),
+        new = self.new_tables()[1].select(SYMBOL, F.col("company_name").alias("new_name"),
                                               F.col("pipeline_run_id").alias("last_run_id"))
         joined = new.join(old, SYMBOL, "left")
 

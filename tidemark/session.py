@@ -23,6 +23,7 @@ def build_session(
     app_name: str = "tidemark",
     shuffle_partitions: int = 8,
     extra_conf: dict | None = None,
+    driver_memory: str = "16g",
 ) -> SparkSession:
     """Create (or reuse) a session configured for the tidemark jobs.
 
@@ -44,6 +45,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
