@@ -47,10 +47,13 @@ class EndOfDay:
     recomputing the whole feed pipeline.
     """
 
-    def __init__(self, tables: Tables, stage: bool = True):
+    def __init__(self, tables: Tables, stage: bool = True, **given: DataFrame):
         self.t = tables
         self.stage = stage
         self._folder = None
+        # Intermediates supplied by the caller (a stream's landed state, say)
+        # take the place of the derived ones.
+        self.__dict__.update(given)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if not self.stage:
