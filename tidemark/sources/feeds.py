@@ -173,23 +173,28 @@ def scan_landed_payloads(spark: SparkSession, path: str, price: bool = True) ->
     """Read landed payload files (one vendor response per file) into feed rows.
 
     Files are laid out as ``<path>/run_id=<id>/[requested_symbol=<sym>/]<payload_id>.json``.
-    Each file is read whole (a response fits one task), its array elements are
+    Each file is read whole with the ``binaryFile`` source, which yields one
+    row per file even for a zero-byte response (a response fits one task); its
+    array elements are
     numbered with ``posexplode`` and re-serialised as JSON text; a body that is
     not a non-empty array becomes one row with a NULL position and the whole
     body, exactly as in the landed tables. ``landed_at`` is the file's
     modification time.
     """
     raw = (
-        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "false")
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
         .load(path)
         .select(
-            F.col("value").alias("body"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            F.decode(F.col("content"), "UTF-8").alias("body"),
+            F.col("path").alias("_file"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
             "run_id",
             *(["requested_symbol"] if price else []),
         )
     )
+    empty = _zero_byte_responses(spark, path, price)
+    if empty is not None:
+        raw = raw.unionByName(empty)
     items = F.from_json(F.col("body"), "array<string>")
     with_items = raw.withColumn("_items", items).withColumn(
         "payload_id",
@@ -204,3 +209,33 @@ def scan_landed_payloads(spark: SparkSession, path: str, price: bool = True) ->
         *lineage, F.lit(None).cast("int").alias("record_pos"), F.col("body").alias("record")
     )
     return exploded.unionByName(whole)
+
+
+def _zero_byte_responses(spark: SparkSession, path: str, price: bool) -> DataFrame | None:
+    """Rows for zero-byte payload files, which Spark's file sources skip.
+
+    Lists file metadata (name, size, modification time) with the Hadoop
+    FileSystem API, as Spark's own file index does; no file is read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()
+        if status.getLen() == 0 and name.endswith(".json"):
+            found.append((name, status.getModificationTime()))
+    if not found:
+        return None
+    listed = spark.createDataFrame(found, "_file string, _mtime long")
+    out = listed.select(
+        F.lit("").alias("body"),
+        "_file",
+        F.timestamp_millis("_mtime").cast("timestamp_ntz").alias("landed_at"),
+        F.regexp_extract("_file", r"/run_id=([^/]*)/", 1).alias("run_id"),
+        *([F.regexp_extract("_file", r"/requested_symbol=([^/]*)/", 1).alias("requested_symbol")]
+          if price else []),
+    )
+    return out
