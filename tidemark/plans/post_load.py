@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.window import rolling_close_stats
 from tidemark.plans import report
 from tidemark.plans.loads import EndOfDay
 from tidemark.schemas import REPORT_COLUMNS
@@ -50,38 +51,76 @@ class AfterLoad:
         windowed = report.exception_report_window(bars, assets, audits, first, last)
         return windowed.join(run_dates, DATE, "left_semi").select(*REPORT_COLUMNS)
 
-    def touched_symbols(self) -> DataFrame:
-        """Symbols whose report rows the loads can change: new bars, names or audits."""
+    def change_starts(self) -> DataFrame:
+        """Per symbol, the earliest date from which its report rows can change.
+
+        Frames only look back, so a key dated before every incoming bar and
+        every changed audit of its symbol keeps its frame, score and tier. A
+        symbol whose dimension entry (presence or name) changes can change on
+        every date, so it starts at the beginning of time.
+        """
+        earliest = F.lit("0001-01-01").cast("date")
+        bar_starts = self.eod.accepted_bars.groupBy(SYMBOL).agg(F.min(DATE).alias("_start"))
+        old_a = self.t.governance_audits.select(
+            SYMBOL, F.col("audit_date").alias(DATE),
+            F.struct("internal_score", "operational_risk_tier").alias("_old"))
+        new_a = self.new_tables()[2].select(
+            SYMBOL, F.col("audit_date").alias(DATE),
+            F.struct("internal_score", "operational_risk_tier").alias("_new"))
+        audit_starts = (
+            old_a.join(new_a, KEY, "full")
+            .where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .groupBy(SYMBOL).agg(F.min(DATE).alias("_start"))
+        )
+        old_n = self.t.asset_master.select(SYMBOL, F.struct("company_name").alias("_old"))
+        new_n = self.new_tables()[1].select(SYMBOL, F.struct("company_name").alias("_new"))
+        name_starts = (
+            old_n.join(new_n, SYMBOL, "full")
+            .where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(SYMBOL, earliest.alias("_start"))
+        )
         return (
-            self.eod.accepted_bars.select(SYMBOL)
-            .unionByName(self.eod.applied_asset_rows.select(SYMBOL))
-            .unionByName(self.eod.applied_audits.select(SYMBOL))
+            bar_starts.unionByName(audit_starts).unionByName(name_starts)
             .where(F.col(SYMBOL).isNotNull())
-            .distinct()
+            .groupBy(SYMBOL).agg(F.min("_start").alias("_start"))
         )
 
-    def _framed_report(self, bars, assets, audits, symbols: DataFrame) -> DataFrame:
-        """Report rows of ``symbols`` with the ordered closes of each frame."""
-        scoped = bars.join(symbols, SYMBOL, "left_semi")
-        rep = report.exception_report(scoped, assets.join(symbols, SYMBOL, "left_semi"),
-                                      audits.join(symbols, SYMBOL, "left_semi"))
+    def _framed_report(self, bars, assets, audits, starts: DataFrame) -> DataFrame:
+        """Report rows dated on or after each symbol's start, with each frame's closes.
+
+        Only the rows from the start on, plus the 29 rows before it (a
+        per-symbol top-k), enter the window, so the work follows the changed
+        part of the history rather than its whole length.
+        """
+        scoped = bars.select(SYMBOL, DATE, "close_price").join(starts, SYMBOL, "inner")
+        after = scoped.where(F.col(DATE) >= F.col("_start"))
+        latest_first = Window.partitionBy(SYMBOL).orderBy(F.col(DATE).desc())
+        lead_in = (
+            scoped.where(F.col(DATE) < F.col("_start"))
+            .withColumn("_rn", F.row_number().over(latest_first))
+            .where(F.col("_rn") < 30)
+            .drop("_rn")
+        )
+        rows = after.unionByName(lead_in)
+        stats = rolling_close_stats(rows, 30)
         w = Window.partitionBy(SYMBOL).orderBy(DATE).rowsBetween(-29, 0)
-        frames = scoped.select(
-            SYMBOL, DATE, F.collect_list(F.struct("close_price")).over(w).alias("_frame")
+        stats = stats.withColumn("_frame", F.collect_list(F.struct("close_price")).over(w))
+        stats = stats.where(F.col(DATE) >= F.col("_start"))
+        return report.join_report(stats, assets, audits, extra=("_frame",)).select(
+            *REPORT_COLUMNS, "_frame"
         )
-        return rep.join(frames, KEY, "inner")
 
     def report_delta(self) -> DataFrame:
         """Keys added, removed or changed between the stored and the loaded report.
 
-        A symbol with no incoming bar, name or audit has identical inputs
-        before and after, so only touched symbols are compared; the frame
-        comparison uses each row's ordered list of 30 closes (NULL-aware).
+        Only keys on or after each symbol's change start are compared (see
+        ``change_starts``); the frame comparison uses each row's ordered list
+        of 30 closes, NULLs equal to NULLs.
         """
-        symbols = self.touched_symbols()
+        starts = self.change_starts()
         old = self._framed_report(self.t.market_bars, self.t.asset_master,
-                                  self.t.governance_audits, symbols)
-        new = self._framed_report(*self.new_tables(), symbols)
+                                  self.t.governance_audits, starts)
+        new = self._framed_report(*self.new_tables(), starts)
         cols = ["company_name", "internal_score", "operational_risk_tier", "_frame",
                 "is_compliance_violation"]
         o = old.select(*KEY, *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_o"))

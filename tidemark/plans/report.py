@@ -37,25 +37,22 @@ def _audit_side(audits: DataFrame) -> DataFrame:
     )
 
 
-def report_with_volatile(
-    bars: DataFrame,
+def join_report(
+    stats: DataFrame,
     assets: DataFrame,
     audits: DataFrame,
-    rows: int = DEFAULT_ROWS,
     max_volatility=DEFAULT_MAX_VOLATILITY,
     min_score=DEFAULT_MIN_SCORE,
     stddev_name: str = "stddev_30d",
     avg_name: str = "avg_30d",
-    keep: "callable | None" = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The report plus a boolean ``volatile`` column (exact threshold test).
+    """Join windowed close statistics to names and same-day audits and flag them.
 
-    ``keep`` optionally filters the windowed bars (by date, say) before the
-    joins; it must not be applied before the window.
+    ``stats`` comes from ``rolling_close_stats``. Adds the boolean
+    ``volatile`` (exact threshold test) next to the report columns, and
+    carries the ``extra`` columns of ``stats`` through.
     """
-    stats = rolling_close_stats(bars.select(SYMBOL, DATE, CLOSE), rows, stddev_name, avg_name)
-    if keep is not None:
-        stats = keep(stats)
     stats = stats.withColumn(
         "volatile", volatility_exceeds(F.col("_n"), F.col("_s"), F.col("_q"), max_volatility)
     )
@@ -75,9 +72,32 @@ def report_with_volatile(
             "is_compliance_violation"
         ),
         "volatile",
+        *extra,
     )
 
 
+def report_with_volatile(
+    bars: DataFrame,
+    assets: DataFrame,
+    audits: DataFrame,
+    rows: int = DEFAULT_ROWS,
+    max_volatility=DEFAULT_MAX_VOLATILITY,
+    min_score=DEFAULT_MIN_SCORE,
+    stddev_name: str = "stddev_30d",
+    avg_name: str = "avg_30d",
+    keep: "callable | None" = None,
+) -> DataFrame:
+    """The report plus a boolean ``volatile`` column (exact threshold test).
+
+    ``keep`` optionally filters the windowed bars (by date, say) before the
+    joins; it must not be applied before the window.
+    """
+    stats = rolling_close_stats(bars.select(SYMBOL, DATE, CLOSE), rows, stddev_name, avg_name)
+    if keep is not None:
+        stats = keep(stats)
+    return join_report(stats, assets, audits, max_volatility, min_score, stddev_name, avg_name)
+
+
 def exception_report(bars: DataFrame, assets: DataFrame, audits: DataFrame) -> DataFrame:
     """The flagship report: every bar of a known symbol, flagged 0/1."""
     return report_with_volatile(bars, assets, audits).select(*REPORT_COLUMNS)
