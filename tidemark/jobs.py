@@ -492,3 +492,8 @@ def unscored_loaded_bars(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_symbols_loaded(spark: SparkSession, base: str) -> DataFrame:
     """Per run date, the approximate number of distinct symbols loaded."""
     return _after(spark, base).approx_distinct_symbols_loaded()
+
+
+def symbol_volatility_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and month: mean and peak 30-row volatility and flagged days."""
+    return report.symbol_volatility_trend(_stored_report(spark, base))

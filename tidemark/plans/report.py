@@ -253,3 +253,18 @@ def volatility_tier_matrix(report_volatile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("is_compliance_violation") == 1, 1)).alias("violations"),
     )
+
+
+def symbol_volatility_trend(report: DataFrame) -> DataFrame:
+    """Per symbol and calendar month: bars, mean and peak volatility, flagged days.
+
+    Trends a symbol's risk beyond single days; one partial-aggregated
+    ``groupBy`` over the report.
+    """
+    vol = F.col("volatility_percentage")
+    return report.groupBy(SYMBOL, F.trunc(DATE, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.avg(vol).alias("mean_volatility"),
+        F.max(vol).alias("max_volatility"),
+        F.count(F.when(F.col("is_compliance_violation") == 1, 1)).alias("violation_days"),
+    )
