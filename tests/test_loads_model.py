@@ -76,3 +76,79 @@ def test_rejected_audits(spark, case):
 def test_load_governance_audits(spark, case):
     base, m = case
     check(jobs.load_governance_audits(spark, base), list(m.audits.values()))
+
+
+def test_fallback_usage(spark, case):
+    base, m = case
+    expected = []
+    watched_by_run = {}
+    for w in m.t["watch_lists"]:
+        watched_by_run.setdefault(w["run_id"], set()).add(w["trading_symbol"])
+    for run in m.t["eod_runs"]:
+        rows = [r for r in m.asset_rows if r["run_id"] == run["run_id"]]
+        covered = {r["trading_symbol"] for r in rows}
+        whole = any(not r["feed_usable"] for r in rows) or not rows
+        expected.append({
+            "run_id": run["run_id"],
+            "feed_rows": sum(r["source"] == "feed" for r in rows),
+            "fallback_rows": sum(r["source"] == "fallback" for r in rows),
+            "whole_fallback": whole,
+            "unfilled": len(watched_by_run.get(run["run_id"], set()) - covered),
+        })
+    check(jobs.fallback_usage(spark, base), expected)
+
+
+def test_load_summary(spark, case):
+    base, m = case
+    status = {}
+    unusable_ids = {u["payload_id"] for u in m.unusable if u["feed"] == "price"}
+    rejected_ids = {r["payload_id"] for r in m.rejected_payloads}
+    accepted_rows = {}
+    for r in m.accepted_bars:
+        accepted_rows[r["payload_id"]] = accepted_rows.get(r["payload_id"], 0) + 1
+    for p in m.t["price_feed"]:
+        key = (p["run_id"], p["requested_symbol"])
+        pid = p["payload_id"]
+        state = "unusable" if pid in unusable_ids else (
+            "rejected" if pid in rejected_ids else "accepted")
+        status.setdefault(key, {})[pid] = state
+    expected = []
+    seen = set()
+    for w in m.t["watch_lists"]:
+        key = (w["run_id"], w["trading_symbol"])
+        if key in seen:
+            continue
+        seen.add(key)
+        payloads = status.get(key, {})
+        states = set(payloads.values())
+        state = ("loaded" if "accepted" in states else "rejected" if "rejected" in states
+                 else "empty" if states else "not_fetched")
+        rows = sum(accepted_rows.get(pid, 0) for pid in payloads)
+        expected.append({"run_id": key[0], "trading_symbol": key[1], "rows_loaded": rows,
+                         "status": state})
+    check(jobs.load_summary(spark, base), expected)
+
+
+def test_end_of_day_run(spark, case):
+    base, m = case
+    unusable_ids = {u["payload_id"] for u in m.unusable if u["feed"] == "price"}
+    rejected_ids = {r["payload_id"] for r in m.rejected_payloads}
+    skipped = {r["run_id"] for r in m.rejected_asset_loads}
+    expected = []
+    for run in m.t["eod_runs"]:
+        rid = run["run_id"]
+        batch = [r for r in m.asset_rows if r["run_id"] == rid]
+        payloads = {p["payload_id"] for p in m.t["price_feed"] if p["run_id"] == rid}
+        expected.append({
+            "run_id": rid, "desk": run["desk"], "run_date": run["run_date"],
+            "stopped": run["finished_at"] is None,
+            "symbol_feed_usable": bool(batch) and all(r["feed_usable"] for r in batch),
+            "assets_loaded": 0 if rid in skipped else len(batch),
+            "payloads": len(payloads),
+            "unusable": len(payloads & unusable_ids),
+            "rejected": len(payloads & rejected_ids),
+            "accepted": len(payloads - unusable_ids - rejected_ids),
+            "bars_applied": sum(1 for r in m.accepted_bars if r["run_id"] == rid),
+            "audits_loaded": sum(1 for a in m.applied_audits if a[0] == rid),
+        })
+    check(jobs.end_of_day_run(spark, base), expected)

@@ -263,7 +263,7 @@ def fallback_usage(spark: SparkSession, base: str) -> DataFrame:
     from tidemark.operators.assets import fallback_usage as op
 
     e = _eod(spark, base)
-    return op(e.asset_rows, e.t.watch_lists, e.t.eod_runs, e.parsed_symbols)
+    return op(e.batches, e.t.watch_lists, e.t.eod_runs, e.t.fallback_names)
 
 
 def rejected_payloads(spark: SparkSession, base: str) -> DataFrame:

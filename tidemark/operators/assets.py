@@ -6,11 +6,18 @@ batch is the feed records of watched symbols plus a maintained fallback name
 for each watched symbol the feed lacks; for an unusable feed (no payload, an
 error, an empty or broken body, or no naming field) it is the whole fallback
 list.
+
+The loads never materialise "every unusable run times the fallback list":
+every such run applies the same list, so its validity is a property of the
+list alone, and only the first and the last applied such run can supply a
+symbol's frozen or restated values (``compact_batches``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schemas import MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH
@@ -19,6 +26,7 @@ from tidemark.sources.feeds import offered_name
 SYMBOL = "trading_symbol"
 RUN = "run_id"
 EARLIEST = "0001-01-01 00:00:00"
+BATCH_COLUMNS = [RUN, SYMBOL, "company_name", "source", "record_pos", "feed_usable"]
 
 
 def feed_usability(parsed_symbols: DataFrame, eod_runs: DataFrame) -> DataFrame:
@@ -31,6 +39,33 @@ def feed_usability(parsed_symbols: DataFrame, eod_runs: DataFrame) -> DataFrame:
     )
 
 
+def usable_feed_rows(parsed_symbols: DataFrame, watch_lists: DataFrame,
+                     usability: DataFrame) -> DataFrame:
+    """Feed records of watched symbols, for runs whose feed is usable."""
+    usable_runs = usability.where(F.col("feed_usable")).select(RUN)
+    watched = watch_lists.select(RUN, SYMBOL).distinct()
+    feed = parsed_symbols.join(usable_runs, RUN, "left_semi")
+    return feed.join(watched, [RUN, SYMBOL], "left_semi").select(
+        RUN, SYMBOL, offered_name(feed).alias("company_name"),
+        F.lit("feed").alias("source"), "record_pos", F.lit(True).alias("feed_usable"),
+    )
+
+
+def feed_gap_fill(parsed_symbols: DataFrame, watch_lists: DataFrame,
+                  fallback_names: DataFrame, usability: DataFrame) -> DataFrame:
+    """Fallback names for the watched symbols a usable feed lacks."""
+    usable_runs = usability.where(F.col("feed_usable")).select(RUN)
+    watched = watch_lists.select(RUN, SYMBOL).distinct()
+    in_feed = parsed_symbols.join(usable_runs, RUN, "left_semi").select(RUN, SYMBOL).where(
+        F.col(SYMBOL).isNotNull()
+    )
+    gaps = watched.join(usable_runs, RUN, "left_semi").join(in_feed, [RUN, SYMBOL], "left_anti")
+    return gaps.join(fallback_names.select(SYMBOL, "company_name"), SYMBOL, "inner").select(
+        RUN, SYMBOL, "company_name", F.lit("fallback").alias("source"),
+        F.lit(None).cast("int").alias("record_pos"), F.lit(True).alias("feed_usable"),
+    )
+
+
 def asset_master_rows(
     parsed_symbols: DataFrame,
     watch_lists: DataFrame,
@@ -39,39 +74,33 @@ def asset_master_rows(
 ) -> DataFrame:
     """Each run's gap-filled dimension batch with its source and usability.
 
-    For unusable runs every fallback row is emitted once per run: that product
-    is the batch itself. The run side is the list of runs with an unusable
-    feed in one landed window, which is broadcast; the fallback list is read
-    once.
+    This report lists, for every run with an unusable feed, every fallback
+    row: that product is the listed output itself. The run side (runs with an
+    unusable feed in one landed window) is broadcast; the loads use
+    ``compact_batches`` instead and never build the product.
     """
     usability = feed_usability(parsed_symbols, eod_runs)
-    usable_runs = usability.where(F.col("feed_usable")).select(RUN)
     unusable_runs = usability.where(~F.col("feed_usable")).select(RUN)
-    watched = watch_lists.select(RUN, SYMBOL).distinct()
-
-    feed = parsed_symbols.join(usable_runs, RUN, "left_semi")
-    feed_rows = feed.join(watched, [RUN, SYMBOL], "left_semi").select(
-        RUN, SYMBOL, offered_name(feed).alias("company_name"),
-        F.lit("feed").alias("source"), "record_pos", F.lit(True).alias("feed_usable"),
-    )
-    in_feed = feed.select(RUN, SYMBOL).where(F.col(SYMBOL).isNotNull())
-    gaps = watched.join(usable_runs, RUN, "left_semi").join(in_feed, [RUN, SYMBOL], "left_anti")
-    filled = gaps.join(fallback_names.select(SYMBOL, "company_name"), SYMBOL, "inner").select(
-        RUN, SYMBOL, "company_name", F.lit("fallback").alias("source"),
-        F.lit(None).cast("int").alias("record_pos"), F.lit(True).alias("feed_usable"),
-    )
     whole = fallback_names.select(SYMBOL, "company_name").crossJoin(F.broadcast(unusable_runs)).select(
         RUN, SYMBOL, "company_name", F.lit("fallback").alias("source"),
         F.lit(None).cast("int").alias("record_pos"), F.lit(False).alias("feed_usable"),
     )
-    return feed_rows.unionByName(filled).unionByName(whole)
+    return (
+        usable_feed_rows(parsed_symbols, watch_lists, usability)
+        .unionByName(feed_gap_fill(parsed_symbols, watch_lists, fallback_names, usability))
+        .unionByName(whole)
+    )
+
+
+def _batch_flags(symbol: Column, name: Column) -> tuple[Column, Column]:
+    bad_symbol = symbol.isNull() | (F.length(symbol) > MAX_SYMBOL_LENGTH)
+    long_name = F.coalesce(F.length(name) > MAX_NAME_LENGTH, F.lit(False))
+    return bad_symbol, long_name
 
 
 def rejected_asset_loads(asset_rows: DataFrame) -> DataFrame:
     """Runs whose dimension batch holds a row that breaks a type or key constraint."""
-    symbol = F.col(SYMBOL)
-    bad_symbol = symbol.isNull() | (F.length(symbol) > MAX_SYMBOL_LENGTH)
-    long_name = F.coalesce(F.length("company_name") > MAX_NAME_LENGTH, F.lit(False))
+    bad_symbol, long_name = _batch_flags(F.col(SYMBOL), F.col("company_name"))
     per_run = asset_rows.groupBy(RUN).agg(
         F.count(F.lit(1)).alias("rows"),
         F.bool_or(bad_symbol).alias("_bad_symbol"),
@@ -83,12 +112,58 @@ def rejected_asset_loads(asset_rows: DataFrame) -> DataFrame:
     return per_run.select(RUN, "rows", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def applied_asset_rows(asset_rows: DataFrame, eod_runs: DataFrame) -> DataFrame:
-    """Rows of batches that are not skipped, with their run's start time."""
-    rejected = rejected_asset_loads(asset_rows).select(RUN)
-    return asset_rows.join(rejected, RUN, "left_anti").join(
-        eod_runs.select(RUN, "started_at"), RUN, "inner"
+@dataclass
+class Batches:
+    """The landed window's dimension batches in compact form."""
+
+    feed_rows: DataFrame        # batches of runs with a usable feed
+    unusable_runs: DataFrame    # (run_id, started_at) of runs taking the whole list
+    list_rows: Column           # scalar: size of the fallback list
+    list_reason: Column         # scalar: why the whole list is rejected, or NULL
+    rejected: DataFrame         # (run_id, rows, reason) per skipped batch
+    applied: DataFrame          # rows that determine the upsert, with started_at
+
+
+def compact_batches(parsed_symbols: DataFrame, watch_lists: DataFrame,
+                    fallback_names: DataFrame, eod_runs: DataFrame) -> Batches:
+    """Dimension batches for the loads, carrying the fallback list at most twice."""
+    runs = eod_runs.select(RUN, "started_at")
+    usability = feed_usability(parsed_symbols, eod_runs)
+    feed_rows = usable_feed_rows(parsed_symbols, watch_lists, usability).unionByName(
+        feed_gap_fill(parsed_symbols, watch_lists, fallback_names, usability)
+    )
+    unusable_runs = usability.where(~F.col("feed_usable")).join(runs, RUN, "inner").select(
+        RUN, "started_at"
     )
+    bad_symbol, long_name = _batch_flags(F.col(SYMBOL), F.col("company_name"))
+    verdict = fallback_names.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(F.coalesce(F.bool_or(bad_symbol), F.lit(False)), F.lit("bad_symbol"))
+        .when(F.coalesce(F.bool_or(long_name), F.lit(False)), F.lit("long_name"))
+        .alias("reason"),
+    )
+    list_rows = verdict.select("rows").scalar()
+    list_reason = verdict.select("reason").scalar()
+    rejected = rejected_asset_loads(feed_rows).unionByName(
+        unusable_runs.select(RUN, list_rows.alias("rows"), list_reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+    applied_feed = feed_rows.join(rejected.select(RUN), RUN, "left_anti").join(runs, RUN, "inner")
+    order = F.struct("started_at", RUN)
+    ends = unusable_runs.where(list_reason.isNull()).agg(
+        F.min_by(order, order).alias("first"), F.max_by(order, order).alias("last")
+    )
+    applied = applied_feed
+    for end in ("first", "last"):
+        applied = applied.unionByName(
+            fallback_names.select(
+                ends.select(f"{end}.{RUN}").scalar().alias(RUN), SYMBOL, "company_name",
+                F.lit("fallback").alias("source"), F.lit(None).cast("int").alias("record_pos"),
+                F.lit(False).alias("feed_usable"),
+                ends.select(f"{end}.started_at").scalar().alias("started_at"),
+            ).where(F.col(RUN).isNotNull())
+        )
+    return Batches(feed_rows, unusable_runs, list_rows, list_reason, rejected, applied)
 
 
 def known_since(stored_assets: DataFrame, applied_rows: DataFrame) -> DataFrame:
@@ -116,24 +191,31 @@ def missing_watch_symbols(parsed_symbols: DataFrame, watch_lists: DataFrame,
     )
 
 
-def fallback_usage(asset_rows: DataFrame, watch_lists: DataFrame, eod_runs: DataFrame,
-                   parsed_symbols: DataFrame) -> DataFrame:
+def fallback_usage(batches: Batches, watch_lists: DataFrame, eod_runs: DataFrame,
+                   fallback_names: DataFrame) -> DataFrame:
     """Per run: feed rows, fallback rows, whole-list fallback, unfilled watched symbols."""
-    usability = feed_usability(parsed_symbols, eod_runs)
-    counts = asset_rows.groupBy(RUN).agg(
+    counts = batches.feed_rows.groupBy(RUN).agg(
         F.count(F.when(F.col("source") == "feed", 1)).alias("feed_rows"),
         F.count(F.when(F.col("source") == "fallback", 1)).alias("fallback_rows"),
     )
+    unusable = batches.unusable_runs.select(RUN, F.lit(True).alias("_whole"))
     watched = watch_lists.select(RUN, SYMBOL).distinct()
-    covered = asset_rows.select(RUN, SYMBOL).where(F.col(SYMBOL).isNotNull())
-    unfilled = watched.join(covered, [RUN, SYMBOL], "left_anti").groupBy(RUN).agg(
-        F.count(F.lit(1)).alias("unfilled")
-    )
-    out = usability.join(counts, RUN, "left").join(unfilled, RUN, "left")
+    covered_by_feed = batches.feed_rows.select(RUN, SYMBOL).where(F.col(SYMBOL).isNotNull())
+    unfilled_usable = watched.join(unusable, RUN, "left_anti").join(
+        covered_by_feed, [RUN, SYMBOL], "left_anti")
+    unfilled_whole = watched.join(unusable, RUN, "left_semi").join(
+        fallback_names.select(SYMBOL), SYMBOL, "left_anti")
+    unfilled = unfilled_usable.unionByName(unfilled_whole).groupBy(RUN).agg(
+        F.count(F.lit(1)).alias("unfilled"))
+    out = eod_runs.select(RUN).join(counts, RUN, "left").join(unusable, RUN, "left").join(
+        unfilled, RUN, "left")
+    whole = F.coalesce(F.col("_whole"), F.lit(False))
     return out.select(
         RUN,
-        F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"),
-        F.coalesce("fallback_rows", F.lit(0)).alias("fallback_rows"),
-        (~F.col("feed_usable")).alias("whole_fallback"),
+        F.when(whole, F.lit(0)).otherwise(F.coalesce("feed_rows", F.lit(0))).cast("long")
+        .alias("feed_rows"),
+        F.when(whole, batches.list_rows).otherwise(F.coalesce("fallback_rows", F.lit(0)))
+        .cast("long").alias("fallback_rows"),
+        whole.alias("whole_fallback"),
         F.coalesce("unfilled", F.lit(0)).cast("long").alias("unfilled"),
     )

@@ -85,17 +85,28 @@ class EndOfDay:
     # ----------------------------------------------------------- assets
     @cached_property
     def asset_rows(self) -> DataFrame:
-        return self._keep("asset_rows", asset_ops.asset_master_rows(
+        """Every run's dimension batch, whole-list fallbacks listed per run (a report)."""
+        return asset_ops.asset_master_rows(
             self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.t.eod_runs
-        ))
+        )
+
+    @cached_property
+    def batches(self) -> asset_ops.Batches:
+        b = asset_ops.compact_batches(
+            self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.t.eod_runs
+        )
+        b.feed_rows = self._keep("feed_rows", b.feed_rows)
+        b.rejected = self._keep("rejected_asset_loads", b.rejected)
+        b.applied = self._keep("applied_asset_rows", b.applied)
+        return b
 
     @cached_property
     def rejected_asset_loads(self) -> DataFrame:
-        return asset_ops.rejected_asset_loads(self.asset_rows)
+        return self.batches.rejected
 
     @cached_property
     def applied_asset_rows(self) -> DataFrame:
-        return asset_ops.applied_asset_rows(self.asset_rows, self.t.eod_runs)
+        return self.batches.applied
 
     @cached_property
     def known(self) -> DataFrame:
@@ -302,7 +313,10 @@ class EndOfDay:
     def run_summary(self) -> DataFrame:
         """One row per run: dimension batch, payload outcomes, bars and audits applied."""
         usability = asset_ops.feed_usability(self.parsed_symbols, self.t.eod_runs)
-        batches = self.asset_rows.groupBy(RUN).agg(F.count(F.lit(1)).alias("_assets"))
+        b = self.batches
+        batches = b.feed_rows.groupBy(RUN).agg(F.count(F.lit(1)).alias("_assets")).unionByName(
+            b.unusable_runs.select(RUN, b.list_rows.alias("_assets"))
+        )
         skipped = self.rejected_asset_loads.select(RUN, F.lit(True).alias("_skipped"))
         payloads = self.payload_status.groupBy(RUN).agg(
             F.count(F.lit(1)).alias("payloads"),
