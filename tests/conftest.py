@@ -1,8 +1,7 @@
 import os
 
 import pytest
-
-from tidemark.session import build_session
+from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
@@ -11,5 +10,12 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4)
+    # A plain session: the jobs must not depend on tuned session settings.
+    session = (
+        SparkSession.builder.master("local[4]")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
     yield session

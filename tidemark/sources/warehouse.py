@@ -128,17 +128,24 @@ class Warehouse:
         """Replace exactly the partitions present in ``rows`` with ``rows``.
 
         ``rows`` must hold the full new contents of every partition it touches.
+        The write goes to the table's location with a per-write dynamic
+        partition overwrite, so it never depends on the session's
+        ``partitionOverwriteMode``; new partitions are then added to the
+        catalog and cached file listings refreshed.
         """
         spec = WAREHOUSE_SPECS[name]
         staged = self.staging_path(name)
         self._write(spec, rows.select(*spec.columns), staged, mode="errorifexists")
         fresh = self.spark.read.parquet(staged)
-        cols = spec.columns + ([PARTITION] if spec.date_column else [])
+        cols = spec.columns + [PARTITION]
         (
-            fresh.select(*cols)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(name), overwrite=True)
+            _layout(fresh.select(*cols), spec.keys, partitioned=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(self.path(name))
         )
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -150,7 +157,7 @@ class Warehouse:
         staged = self.staging_path(name)
         self._write(spec, rows.select(*spec.columns), staged, mode="errorifexists")
         fresh = self.spark.read.parquet(staged).select(*spec.columns)
-        fresh.write.insertInto(self.qualified(name), overwrite=True)
+        fresh.write.mode("overwrite").parquet(self.path(name))
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
 

@@ -32,51 +32,53 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
                              state_root: str) -> DataFrame:
     """Merge price payloads into the bar table as they land; returns the final table.
 
-    Per micro-batch: the batch's rows are landed; the months their bars fall
-    in (for every payload the batch touches, over all of that payload's
-    rows so far) are recomputed from the stored bars of those months and the
-    accepted landed rows of those months, and only those month partitions are
-    rewritten. Payload verdicts are re-derived from all landed rows of the
-    payloads involved, so a payload counts only with all rows that have
-    arrived, and rejected payloads are written to a quarantine folder.
+    Before the stream starts, what does not depend on the price feed (which
+    symbols each run knows, from the symbol feed and the dimension) is
+    derived and staged once. Per micro-batch: the batch's rows are landed raw
+    and parsed (parsing is row-local, so each row is parsed once); the months
+    holding any bar of a payload the batch touches are recomputed from the
+    stored bars of those months and the accepted landed rows of those months,
+    and only those month partitions are rewritten. Payload verdicts are
+    re-derived from all landed rows of the payloads involved, so a payload
+    counts with every row that has arrived, and rejected payloads are written
+    to a quarantine folder per micro-batch.
     """
     state = LandedState(spark, state_root)
     wh = Warehouse(spark, state.path("warehouse"), database="tidemark_stream").open(
         {"market_bars": tables.market_bars, "asset_master": tables.asset_master,
          "governance_audits": tables.governance_audits}
     )
+    known = EndOfDay(tables).known
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        state.land(batch.where(F.col("feed") == "price"), epoch_id)
-        landed = state.feed("price")
-        touched = batch.where(F.col("feed") == "price").select("payload_id").distinct()
-        parsed = parse_price_feed(landed.join(touched, "payload_id", "left_semi"))
-        months = parsed.where(F.col("trading_date").isNotNull()).select(
-            F.trunc("trading_date", "month").alias(PARTITION)
-        ).distinct()
+        price = batch.where(F.col("feed") == "price")
+        state.land(price, epoch_id)
+        parse_price_feed(price).write.mode("overwrite").parquet(
+            state.path("parsed", f"epoch={epoch_id}"))
+        parsed_all = spark.read.parquet(state.path("parsed")).drop("epoch").dropDuplicates(
+            ["payload_id", "record_pos"])
+        touched = price.select("payload_id").distinct()
+        month = F.trunc(F.col("trading_date"), "month")
+        months = parsed_all.join(touched, "payload_id", "left_semi").where(
+            F.col("trading_date").isNotNull()).select(month.alias(PARTITION)).distinct()
         months = write_table(spark, months, state.path("months", f"epoch={epoch_id}"), "overwrite")
         if months.isEmpty():
             return
-        in_months = parse_price_feed(landed).join(
-            months, F.trunc(F.col("trading_date"), "month") == F.col(PARTITION), "left_semi"
-        )
-        payloads = in_months.select("payload_id").distinct()
-        scoped = landed.join(payloads, "payload_id", "left_semi")
+        payloads = parsed_all.join(months, month == F.col(PARTITION), "left_semi").select(
+            "payload_id").distinct()
+        raw = state.feed("price").join(payloads, "payload_id", "left_semi")
         eod = EndOfDay(
             state.tables(tables, ("price",)), stage=False,
-            parsed_price=parse_price_feed(scoped),
-            unusable=unusable_payloads(scoped, tables.symbol_feed.limit(0)),
+            parsed_price=parsed_all.join(payloads, "payload_id", "left_semi"),
+            unusable=unusable_payloads(raw, tables.symbol_feed.limit(0)),
+            known=known,
         )
-        quarantine = eod.rejected_payloads
-        quarantine.write.mode("overwrite").parquet(state.path("quarantine", f"epoch={epoch_id}"))
-        stored = tables.market_bars.withColumn(
-            PARTITION, F.trunc("trading_date", "month")
-        ).join(months, PARTITION, "left_semi")
-        accepted = eod.accepted_bars.withColumn(
-            PARTITION, F.trunc("trading_date", "month")
-        ).join(months, PARTITION, "left_semi").drop(PARTITION)
+        eod.rejected_payloads.write.mode("overwrite").parquet(
+            state.path("quarantine", f"epoch={epoch_id}"))
+        stored = tables.market_bars.join(months, month == F.col(PARTITION), "left_semi")
+        accepted = eod.accepted_bars.join(months, month == F.col(PARTITION), "left_semi")
         eod.__dict__["accepted_bars"] = accepted
-        wh.rewrite_partitions("market_bars", eod.loaded_bars(stored.drop(PARTITION)))
+        wh.rewrite_partitions("market_bars", eod.loaded_bars(stored))
 
     run_to_end(stream, state, on_batch)
     return wh.table("market_bars")
