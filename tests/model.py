@@ -1,7 +1,7 @@
 """A row-by-row model of the end-of-day runs, in plain Python.
 
 It applies each run in order of its start, each payload row by row, exactly
-as a sequential loader would, and serves as the brute-force reference for
+as a sequential loader would, and serves as the brute-force check of
 the set-based Spark jobs. It reads the Parquet tables with pyarrow and is only
 meant for the small test tables.
 """

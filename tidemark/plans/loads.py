@@ -112,7 +112,8 @@ class EndOfDay:
     def known(self) -> DataFrame:
         return self._keep("known", asset_ops.known_since(self.t.asset_master, self.applied_asset_rows))
 
-    def is_known(self, symbol_col: str = SYMBOL) -> F.Column:
+    def is_known(self) -> F.Column:
+        """True when a row's run (``started_at``) may reference its symbol (``known_since``)."""
         return F.coalesce(F.col("known_since") <= F.col("started_at"), F.lit(False))
 
     def loaded_assets(self, stored: DataFrame | None = None) -> DataFrame:

@@ -87,13 +87,27 @@ class Warehouse:
                 rows = seed.get(name)
                 if rows is None:
                     rows = self.spark.createDataFrame([], spec.schema)
-                self._write(spec, rows.select(*spec.columns), path, mode="errorifexists")
+                self._write(spec, rows.select(*spec.columns), path, mode="errorifexists",
+                            shuffle=False)
             self._register(spec)
         return self
 
-    def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str) -> None:
+    def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str,
+               shuffle: bool = True) -> None:
+        """Write rows in the table layout.
+
+        ``shuffle=False`` (the initial copy) skips the range exchange and only
+        sorts each input partition by month and key; partitions rewritten later
+        get the range layout.
+        """
         partitioned = spec.date_column is not None
-        out = _layout(with_partition(df, spec.date_column), spec.keys, partitioned).write.mode(mode)
+        rows = with_partition(df, spec.date_column)
+        if shuffle:
+            rows = _layout(rows, spec.keys, partitioned)
+        else:
+            cols = ([PARTITION] if partitioned else []) + list(spec.keys)
+            rows = rows.sortWithinPartitions(*cols)
+        out = rows.write.mode(mode)
         if partitioned:
             out = out.partitionBy(PARTITION)
         out.parquet(path)
