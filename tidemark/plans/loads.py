@@ -36,6 +36,20 @@ BAR_COLUMNS = ["trading_symbol", "trading_date", "open_price", "high_price", "lo
                "close_price", "volume"]
 
 
+def split_by_month(stored: DataFrame, incoming: DataFrame, stored_date: str,
+                   incoming_date: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into months no incoming row falls in, and the rest.
+
+    The list of touched months is tiny and is broadcast by adaptive
+    execution, so neither side of the split shuffles the stored rows.
+    """
+    months = incoming.select(F.trunc(F.col(incoming_date), "month").alias("_month")).distinct()
+    month = F.trunc(F.col(stored_date), "month")
+    untouched = stored.join(months, month == F.col("_month"), "left_anti")
+    touched = stored.join(months, month == F.col("_month"), "left_semi")
+    return untouched, touched
+
+
 class EndOfDay:
     """All derived inputs of the landed window's runs.
 
@@ -208,10 +222,17 @@ class EndOfDay:
         )
 
     def loaded_bars(self, stored: DataFrame | None = None) -> DataFrame:
-        """The bar table after every accepted record, in landing order."""
+        """The bar table after every accepted record, in landing order.
+
+        Only months holding an incoming bar can change: the other months pass
+        through without a shuffle, and only the touched months are merged.
+        """
         stored = self.t.market_bars if stored is None else stored
-        return upsert(stored, self.incoming_bars(), BARS_SPEC.keys, BARS_SPEC.frozen,
-                      BARS_SPEC.updated, self.bar_order).select(*BARS_SPEC.columns)
+        incoming = self.incoming_bars()
+        untouched, touched = split_by_month(stored, incoming, "trading_date", "trading_date")
+        merged = upsert(touched, incoming, BARS_SPEC.keys, BARS_SPEC.frozen,
+                        BARS_SPEC.updated, self.bar_order).select(*BARS_SPEC.columns)
+        return untouched.select(*BARS_SPEC.columns).unionByName(merged)
 
     @cached_property
     def payload_status(self) -> DataFrame:
@@ -285,8 +306,10 @@ class EndOfDay:
             F.col(RUN).alias("pipeline_run_id"), "started_at", RUN,
         )
         order = order_struct("started_at", RUN)
-        return upsert(stored, incoming, AUDITS_SPEC.keys, AUDITS_SPEC.frozen, AUDITS_SPEC.updated,
-                      order).select(*AUDITS_SPEC.columns)
+        untouched, touched = split_by_month(stored, incoming, "audit_date", "audit_date")
+        merged = upsert(touched, incoming, AUDITS_SPEC.keys, AUDITS_SPEC.frozen,
+                        AUDITS_SPEC.updated, order).select(*AUDITS_SPEC.columns)
+        return untouched.select(*AUDITS_SPEC.columns).unionByName(merged)
 
     # ---------------------------------------------------------- summaries
     def load_summary(self) -> DataFrame:

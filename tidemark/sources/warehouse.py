@@ -152,8 +152,9 @@ class Warehouse:
         self._write(spec, rows.select(*spec.columns), staged, mode="errorifexists")
         fresh = self.spark.read.parquet(staged)
         cols = spec.columns + [PARTITION]
+        # The staged files already have the table layout; copy them as they are.
         (
-            _layout(fresh.select(*cols), spec.keys, partitioned=True)
+            fresh.select(*cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
