@@ -118,8 +118,8 @@ class Batches:
 
     feed_rows: DataFrame        # batches of runs with a usable feed
     unusable_runs: DataFrame    # (run_id, started_at) of runs taking the whole list
-    list_rows: Column           # scalar: size of the fallback list
-    list_reason: Column         # scalar: why the whole list is rejected, or NULL
+    list_rows: Column           # literal: size of the fallback list
+    list_reason: Column         # literal: why the whole list is rejected, or NULL
     rejected: DataFrame         # (run_id, rows, reason) per skipped batch
     applied: DataFrame          # rows that determine the upsert, with started_at
 
@@ -135,34 +135,39 @@ def compact_batches(parsed_symbols: DataFrame, watch_lists: DataFrame,
     unusable_runs = usability.where(~F.col("feed_usable")).join(runs, RUN, "inner").select(
         RUN, "started_at"
     )
+    # Two one-row aggregates, evaluated once and used as literals: the size
+    # and verdict of the fallback list, and the first and last run taking it.
     bad_symbol, long_name = _batch_flags(F.col(SYMBOL), F.col("company_name"))
     verdict = fallback_names.agg(
         F.count(F.lit(1)).alias("rows"),
         F.when(F.coalesce(F.bool_or(bad_symbol), F.lit(False)), F.lit("bad_symbol"))
         .when(F.coalesce(F.bool_or(long_name), F.lit(False)), F.lit("long_name"))
         .alias("reason"),
-    )
-    list_rows = verdict.select("rows").scalar()
-    list_reason = verdict.select("reason").scalar()
+    ).first()
+    list_rows = F.lit(verdict["rows"]).cast("long")
+    list_reason = F.lit(verdict["reason"]).cast("string")
     rejected = rejected_asset_loads(feed_rows).unionByName(
         unusable_runs.select(RUN, list_rows.alias("rows"), list_reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    applied_feed = feed_rows.join(rejected.select(RUN), RUN, "left_anti").join(runs, RUN, "inner")
-    order = F.struct("started_at", RUN)
-    ends = unusable_runs.where(list_reason.isNull()).agg(
-        F.min_by(order, order).alias("first"), F.max_by(order, order).alias("last")
-    )
-    applied = applied_feed
-    for end in ("first", "last"):
-        applied = applied.unionByName(
-            fallback_names.select(
-                ends.select(f"{end}.{RUN}").scalar().alias(RUN), SYMBOL, "company_name",
-                F.lit("fallback").alias("source"), F.lit(None).cast("int").alias("record_pos"),
-                F.lit(False).alias("feed_usable"),
-                ends.select(f"{end}.started_at").scalar().alias("started_at"),
-            ).where(F.col(RUN).isNotNull())
-        )
+    applied = feed_rows.join(rejected.select(RUN), RUN, "left_anti").join(runs, RUN, "inner")
+    if verdict["reason"] is None:
+        order = F.struct("started_at", RUN)
+        ends = unusable_runs.agg(
+            F.min_by(order, order).alias("first"), F.max_by(order, order).alias("last")
+        ).first()
+        for end in ("first", "last"):
+            if ends[end] is None:
+                continue
+            applied = applied.unionByName(
+                fallback_names.select(
+                    F.lit(ends[end][RUN]).alias(RUN), SYMBOL, "company_name",
+                    F.lit("fallback").alias("source"), F.lit(None).cast("int").alias("record_pos"),
+                    F.lit(False).alias("feed_usable"),
+                    F.lit(ends[end]["started_at"].isoformat(sep=" ")).cast("timestamp_ntz")
+                    .alias("started_at"),
+                )
+            )
     return Batches(feed_rows, unusable_runs, list_rows, list_reason, rejected, applied)
 
 
