@@ -210,14 +210,17 @@ def _after(spark: SparkSession, base: str):
     return AfterLoad(_eod(spark, base))
 
 
-def _fresh_warehouse(spark: SparkSession, base: str):
-    """A warehouse in a new work folder, seeded with the stored tables of ``base``."""
+def _fresh_warehouse(spark: SparkSession, base: str,
+                     names: tuple[str, ...] = ("asset_master", "market_bars", "governance_audits")):
+    """A warehouse in a new work folder, seeded with the stored tables ``names`` of ``base``.
+
+    Tables not named are created empty.
+    """
     from tidemark.session import new_work_dir
     from tidemark.sources.warehouse import open_warehouse
 
     t = Tables(spark, base)
-    seed = {"asset_master": t.asset_master, "market_bars": t.market_bars,
-            "governance_audits": t.governance_audits}
+    seed = {name: getattr(t, name) for name in names}
     return open_warehouse(spark, new_work_dir(spark, "warehouse"), seed)
 
 
@@ -322,7 +325,7 @@ def rejected_audits(spark: SparkSession, base: str) -> DataFrame:
 def load_asset_master(spark: SparkSession, base: str) -> DataFrame:
     """Upsert every run's applied dimension batch and return the new dimension."""
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base)
+    wh = _fresh_warehouse(spark, base, ("asset_master",))
     wh.replace("asset_master", e.loaded_assets(wh.table("asset_master")))
     return wh.table("asset_master")
 
@@ -332,7 +335,7 @@ def load_market_bars(spark: SparkSession, base: str) -> DataFrame:
     from tidemark.plans.writes import write_loaded_bars
 
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base)
+    wh = _fresh_warehouse(spark, base, ("market_bars",))
     write_loaded_bars(wh, e)
     return wh.table("market_bars")
 
@@ -342,7 +345,7 @@ def load_governance_audits(spark: SparkSession, base: str) -> DataFrame:
     from tidemark.plans.writes import write_loaded_audits
 
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base)
+    wh = _fresh_warehouse(spark, base, ("governance_audits",))
     write_loaded_audits(wh, e)
     return wh.table("governance_audits")
 
