@@ -152,3 +152,46 @@ def test_end_of_day_run(spark, case):
             "audits_loaded": sum(1 for a in m.applied_audits if a[0] == rid),
         })
     check(jobs.end_of_day_run(spark, base), expected)
+
+
+def test_payload_status(spark, case):
+    base, m = case
+    unusable_ids = {u["payload_id"] for u in m.unusable if u["feed"] == "price"}
+    reasons = {r["payload_id"]: r["reason"] for r in m.rejected_payloads}
+    records = {}
+    for r in m.parsed_price:
+        records[r["payload_id"]] = records.get(r["payload_id"], 0) + 1
+    first = {}
+    for p in m.t["price_feed"]:
+        pid = p["payload_id"]
+        cur = first.get(pid)
+        if cur is None or p["landed_at"] < cur["landed_at"]:
+            first[pid] = p
+    expected = []
+    for pid, p in first.items():
+        status = "unusable" if pid in unusable_ids else (
+            "rejected" if pid in reasons else "accepted")
+        expected.append({
+            "payload_id": pid, "run_id": p["run_id"], "requested_symbol": p["requested_symbol"],
+            "landed_at": p["landed_at"], "status": status,
+            "reason": reasons.get(pid) if status == "rejected" else None,
+            "records": 0 if status == "unusable" else records.get(pid, 0),
+        })
+    check(jobs.payload_status(spark, base), expected)
+
+
+def test_collapse_bar_revisions(spark, case):
+    base, m = case
+    folded = {}
+    ordered = sorted(m.accepted_bars, key=lambda r: (r["landed_at"], r["payload_id"], r["record_pos"]))
+    for r in ordered:
+        key = (r["trading_symbol"], r["trading_date"])
+        if key not in folded:
+            folded[key] = {"trading_symbol": key[0], "trading_date": key[1],
+                           "open_price": r["open_price"], "high_price": r["high_price"],
+                           "low_price": r["low_price"], "first_run_id": r["run_id"],
+                           "first_landed_at": r["landed_at"], "revisions": 0}
+        f = folded[key]
+        f.update(close_price=r["close_price"], volume=r["volume"], last_run_id=r["run_id"])
+        f["revisions"] += 1
+    check(jobs.collapse_bar_revisions(spark, base), list(folded.values()))
