@@ -217,3 +217,19 @@ def test_asset_master_rows(spark, case):
     rows = asset_master_rows(parse_symbol_feed(feed), watch, fallback, runs).collect()
     got = {(r.trading_symbol, r.company_name, r.source) for r in rows}
     assert got == EXPECTED.get(case, WHOLE)
+
+
+def test_capped_symbol_feed(spark):
+    from tidemark.operators.assets import feed_usability
+    from tidemark.plans.monitoring import capped_symbol_feeds
+
+    # A made-up symbol list of exactly 500 records, and a shorter one.
+    rows = [(1, "r1", T0, i, f'{{"trading_symbol": "S{i}", "company_name": "n"}}') for i in range(500)]
+    rows += [(2, "r2", T0, i, f'{{"trading_symbol": "S{i}", "company_name": "n"}}') for i in range(499)]
+    feed = parse_symbol_feed(spark.createDataFrame(
+        rows, "payload_id long, run_id string, landed_at timestamp_ntz, record_pos int, record string"))
+    watch = spark.createDataFrame(
+        [("r1", 0, "S1"), ("r1", 1, "X"), ("r1", 2, "X"), ("r2", 0, "Y")], WATCH_LISTS)
+    runs = spark.createDataFrame([("r1", "d", D0, T0, T0), ("r2", "d", D0, T0, T0)], EOD_RUNS)
+    out = capped_symbol_feeds(feed, watch, feed_usability(feed, runs)).collect()
+    assert [tuple(r) for r in out] == [("r1", 500, 2, 1)]

@@ -195,3 +195,22 @@ def test_collapse_bar_revisions(spark, case):
         f.update(close_price=r["close_price"], volume=r["volume"], last_run_id=r["run_id"])
         f["revisions"] += 1
     check(jobs.collapse_bar_revisions(spark, base), list(folded.values()))
+
+
+def test_missing_watch_symbols(spark, case):
+    base, m = case
+    fallback = {f["trading_symbol"] for f in m.t["fallback_names"]}
+    expected, seen = [], set()
+    for run in m.t["eod_runs"]:
+        rid = run["run_id"]
+        feed = [r for r in m.parsed_symbols if r["run_id"] == rid]
+        if not feed or all(r["name_field"] is None for r in feed):
+            continue
+        in_feed = {r["trading_symbol"] for r in feed}
+        for w in m.t["watch_lists"]:
+            key = (rid, w["trading_symbol"])
+            if w["run_id"] == rid and w["trading_symbol"] not in in_feed and key not in seen:
+                seen.add(key)
+                expected.append({"run_id": rid, "trading_symbol": w["trading_symbol"],
+                                 "in_fallback": w["trading_symbol"] in fallback})
+    check(jobs.missing_watch_symbols(spark, base), expected)
