@@ -214,3 +214,58 @@ def test_missing_watch_symbols(spark, case):
                 expected.append({"run_id": rid, "trading_symbol": w["trading_symbol"],
                                  "in_fallback": w["trading_symbol"] in fallback})
     check(jobs.missing_watch_symbols(spark, base), expected)
+
+
+def test_symbol_mismatch_records(spark, case):
+    base, m = case
+    expected = []
+    for r in m.parsed_price:
+        sym, req = r["trading_symbol"], r["requested_symbol"]
+        if sym is None or sym != req:
+            kind = "missing" if sym is None else ("case" if sym.lower() == req.lower() else "other")
+            expected.append({"payload_id": r["payload_id"], "record_pos": r["record_pos"],
+                             "run_id": r["run_id"], "requested_symbol": req,
+                             "trading_symbol": sym, "kind": kind})
+    check(jobs.symbol_mismatch_records(spark, base), expected)
+
+
+def test_bar_revision_profile(spark, case):
+    base, m = case
+    groups = {}
+    for r in m.parsed_price:
+        if r["trading_symbol"] is None or r["trading_date"] is None:
+            continue
+        groups.setdefault((r["trading_symbol"], r["trading_date"]), []).append(r)
+    expected = []
+    for (sym, day), rows in groups.items():
+        if len(rows) < 2:
+            continue
+        expected.append({
+            "trading_symbol": sym, "trading_date": day, "records": len(rows),
+            "payloads": len({r["payload_id"] for r in rows}),
+            "runs": len({r["run_id"] for r in rows}),
+            "distinct_closes": len({r["close_price"] for r in rows if r["close_price"] is not None}),
+            "null_closes": sum(r["close_price"] is None for r in rows),
+        })
+    check(jobs.bar_revision_profile(spark, base), expected)
+
+
+def test_name_variants(spark, case):
+    base, m = case
+    offered = {}
+    for r in m.parsed_symbols:
+        nf = r["name_field"]
+        if r["trading_symbol"] is not None and nf and r[nf] is not None:
+            offered.setdefault(r["trading_symbol"], set()).add(r[nf])
+    for f in m.t["fallback_names"]:
+        if f["company_name"] is not None:
+            offered.setdefault(f["trading_symbol"], set()).add(f["company_name"])
+    stored = {a["trading_symbol"]: a["company_name"] for a in m.t["asset_master"]}
+    expected = []
+    for sym, names in offered.items():
+        if len(names) < 2:
+            continue
+        expected.append({"trading_symbol": sym, "variants": sorted(names),
+                         "folded_variants": len({n.strip().lower() for n in names}),
+                         "stored_name": stored.get(sym)})
+    check(jobs.name_variants(spark, base), expected)
