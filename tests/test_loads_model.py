@@ -269,3 +269,47 @@ def test_name_variants(spark, case):
                          "folded_variants": len({n.strip().lower() for n in names}),
                          "stored_name": stored.get(sym)})
     check(jobs.name_variants(spark, base), expected)
+
+
+def test_replayed_payloads(spark, case):
+    base, m = case
+    content, landed = {}, {}
+    for p in m.t["price_feed"]:
+        pid = p["payload_id"]
+        c = content.setdefault(pid, [p["run_id"], p["requested_symbol"], set()])
+        c[2].add((p["record_pos"], p["record"]))
+        landed[pid] = min(landed.get(pid, p["landed_at"]), p["landed_at"])
+    groups = {}
+    for pid, (run, sym, items) in content.items():
+        groups.setdefault((run, sym, frozenset(items)), []).append(pid)
+    expected = []
+    for (run, sym, _), ids in groups.items():
+        if len(ids) < 2:
+            continue
+        first = min(ids, key=lambda i: (landed[i], i))
+        expected.append({"run_id": run, "requested_symbol": sym, "first_payload_id": first,
+                         "copies": len(ids), "last_landed_at": max(landed[i] for i in ids)})
+    check(jobs.replayed_payloads(spark, base), expected)
+
+
+def test_dimension_name_changes(spark, case):
+    base, m = case
+    old = {a["trading_symbol"]: a["company_name"] for a in m.t["asset_master"]}
+    expected = []
+    for sym, row in m.dimension.items():
+        new = row["company_name"]
+        if sym in old and old[sym] == new:
+            continue
+        if sym not in old:
+            kind = "added"
+        elif new is None:
+            kind = "to_null"
+        elif old[sym] is None:
+            kind = "from_null"
+        elif old[sym].strip().lower() == new.strip().lower():
+            kind = "case_or_space"
+        else:
+            kind = "other"
+        expected.append({"trading_symbol": sym, "old_name": old.get(sym), "new_name": new,
+                         "kind": kind, "last_run_id": row["pipeline_run_id"]})
+    check(jobs.dimension_name_changes(spark, base), expected)
