@@ -313,3 +313,43 @@ def test_dimension_name_changes(spark, case):
         expected.append({"trading_symbol": sym, "old_name": old.get(sym), "new_name": new,
                          "kind": kind, "last_run_id": row["pipeline_run_id"]})
     check(jobs.dimension_name_changes(spark, base), expected)
+
+
+def test_restated_bars(spark, case):
+    base, m = case
+    stored = {(b["trading_symbol"], b["trading_date"]): b for b in m.t["market_bars"]}
+    last = {}
+    for r in sorted(m.accepted_bars, key=lambda r: (r["landed_at"], r["payload_id"], r["record_pos"])):
+        last[(r["trading_symbol"], r["trading_date"])] = r
+    expected = []
+    for key, r in last.items():
+        s = stored.get(key)
+        if s is None or (s["close_price"] == r["close_price"] and s["volume"] == r["volume"]):
+            continue
+        pct = None
+        if s["close_price"] is not None and r["close_price"] is not None and s["close_price"] != 0:
+            pct = float((r["close_price"] - s["close_price"]) / s["close_price"] * 100)
+        expected.append({"trading_symbol": key[0], "trading_date": key[1],
+                         "stored_close": s["close_price"], "new_close": r["close_price"],
+                         "stored_volume": s["volume"], "new_volume": r["volume"],
+                         "close_change_pct": pct, "last_run_id": r["run_id"]})
+    check(jobs.restated_bars(spark, base), expected)
+
+
+def test_unscored_loaded_bars(spark, case):
+    base, m = case
+    stored = {(b["trading_symbol"], b["trading_date"]) for b in m.t["market_bars"]}
+    expected = []
+    for key, b in m.bars.items():
+        if key in stored:
+            continue
+        audit = m.audits.get(key)
+        if audit is None:
+            reason = "no_audit"
+        elif audit["internal_score"] is None:
+            reason = "null_score"
+        else:
+            continue
+        expected.append({"trading_symbol": key[0], "trading_date": key[1],
+                         "pipeline_run_id": b["pipeline_run_id"], "reason": reason})
+    check(jobs.unscored_loaded_bars(spark, base), expected)
