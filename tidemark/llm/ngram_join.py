@@ -136,8 +136,12 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         build, "doc_id long, tokens array<long>")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    pairs = stage(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stage(_sets(docs, ids, width), "sets")
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
@@ -154,7 +158,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b")
     )
-    return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    return stage(both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -171,7 +175,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = profiles.where("n > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("doc_id"))
     leaders = stage(leaders, "leaders")
 
-    prefixes = profiles.join(leaders, [*key, "doc_id"], "left_semi").select("doc_id", "n", "need", F.explode("tokens").alias("token"))
+    # A document needs a shorter prefix to be found by those of its own size and larger ones.
+    prefixes = profiles.join(leaders, [*key, "doc_id"], "left_semi").select(
+        "doc_id", "n", "need", F.expr(f"n - ceil({2 * percent} * n / {100 + percent})").alias("short"),
+        F.posexplode("tokens").alias("place", "token"))
     shared = prefixes.groupBy("token").agg(
         F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc_id", "n")).alias("anchor")).where("docs > 1")
     postings = stage(prefixes.join(shared.drop("docs"), "token"), "postings")
@@ -183,13 +190,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .where(close).groupBy("a", "b").count()
         .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     )
-    sets = stage(_sets(docs, postings.select("doc_id").distinct(), width), "sets")
-    links = stage(_verify(anchored, sets, percent), "links")
+    links = _verify(docs, anchored, width, percent)
     groups = components(links)
 
     grouped = stage(
         postings.drop("anchor").join(groups, postings.doc_id == groups.id, "left")
-        .select("token", "doc_id", "n", "need", F.coalesce("component", "doc_id").alias("g")), "grouped")
+        .select("token", "doc_id", "n", "need", "short", "place", F.coalesce("component", "doc_id").alias("g")), "grouped")
     # Of two documents of different groups, one at least is outside the list's largest group.
     main = (
         grouped.groupBy("token", "g").count().groupBy("token")
@@ -198,17 +204,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     mixed = grouped.join(main, "token")
     rest = mixed.where("g <> main").select(
-        "token", F.col("doc_id").alias("a"), "n", F.col("need").alias("na"), F.col("g").alias("ga"))
+        "token", F.col("doc_id").alias("a"), "n", F.col("need").alias("la"), F.col("short").alias("sa"),
+        F.col("place").alias("pa"), F.col("g").alias("ga"))
     every = mixed.select(
-        "token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("need").alias("nb"),
-        F.col("g").alias("gb"), (F.col("g") == F.col("main")).alias("in_main"))
+        "token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("need").alias("lb"), F.col("short").alias("sb"),
+        F.col("place").alias("pb"), F.col("g").alias("gb"), (F.col("g") == F.col("main")).alias("in_main"))
+    reached = "(n > m or pa < sa + least(la, lb)) and (m > n or pb < sb + least(la, lb))"
+    # Beyond the last shared prefix shingle, no more can be shared than the smaller rest.
+    possible = "count(1) + least(first(n) - max(pa), first(m) - max(pb)) - 1"
     pairs = (
-        rest.join(every, "token").where("ga <> gb and (in_main or a < b)").where(close)
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("na", "nb")).alias("need"))
-        .where("common >= need").select("a", "b")
+        rest.join(every, "token").where("ga <> gb and (in_main or a < b)").where(close).where(reached)
+        .withColumns({"swap": F.expr("a > b")})
+        .selectExpr("if(swap, b, a) a", "if(swap, a, b) b", "if(swap, m, n) n", "if(swap, n, m) m",
+                    "if(swap, pb, pa) pa", "if(swap, pa, pb) pb", "least(la, lb) need")
+        .groupBy("a", "b").agg(
+            F.count(F.lit(1)).alias("common"), F.first("need").alias("need"),
+            F.expr(f"({possible}) * {100 + percent} >= {percent} * (first(n) + first(m))").alias("possible"))
+        .where("common >= need and possible").select("a", "b")
     )
-    more = stage(_verify(pairs, sets, percent), "links")
+    more = _verify(docs, pairs, width, percent)
     groups = components(links.unionByName(more))
 
     of_leader = leaders.join(groups, leaders.doc_id == groups.id, "left").select(
