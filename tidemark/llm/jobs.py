@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """A quality score for every document, learnt from four fifths of the labels."""
     docs, held_out = _table(spark, base, "documents").select("doc_id", "text"), _fold(5) == 0
     labels = _table(spark, base, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, docs.join(labels, "doc_id")).select(
+    return score_quality(docs, labels).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 

@@ -25,7 +25,7 @@ TERMS = 1024
 DIRECTIONS = 48
 NEIGHBOURS = 15
 # Most labelled rows to learn from; the sample is fixed by a hash of the id.
-LEARN_ROWS = 8192
+LEARN_ROWS = 6000
 
 _FORM = np.arange(256, dtype=np.uint64)
 _FORM[0x61:0x7B], _FORM[0x41:0x5B], _FORM[0x30:0x3A], _FORM[0x80:] = 0x61, 0x41, 0x30, 0x80
@@ -79,29 +79,42 @@ class QualityModel:
         return (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
 
 
-def fit(texts: list[str | None], labels: list[int]) -> QualityModel:
-    shares = np.zeros((len(texts), TERMS), np.float32)
-    for first, part in term_shares(pa.array(texts, pa.string())):
-        shares[first: first + len(part)] = part
-    weights = np.log((1 + len(texts)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + 1
-    values, vectors = np.linalg.eigh((shares * weights).T @ (shares * weights)) if len(texts) else (None, np.eye(TERMS))
+def fit(shares: np.ndarray, labels: np.ndarray) -> QualityModel:
+    """The model of labelled texts, given as rows of ``term_shares``."""
+    weights = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + 1
+    values, vectors = np.linalg.eigh((shares * weights).T @ (shares * weights)) if len(shares) else (None, np.eye(TERMS))
     model = QualityModel(weights, vectors[:, : -DIRECTIONS - 1: -1].astype(np.float32), np.zeros((0, DIRECTIONS)), np.zeros(0))
-    model.vectors, model.labels = model.project(shares), np.array(labels, np.float64)
+    model.vectors, model.labels = model.project(shares), labels.astype(np.float64)
     return model
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the model on the texts of a fixed sample of ``labels(doc_id, label)``.
+
+    Tasks turn the sampled texts into rows of terms; only those reach the driver.
+    """
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row.tobytes() for _, shares in term_shares(batch.column(0)) for row in shares]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["terms", "label"])
+
+    sample = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int")).orderBy(
+        F.xxhash64("doc_id"), "doc_id", "label").limit(LEARN_ROWS)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label").mapInArrow(
+        terms, "terms binary, label int").toArrow()
+    shares = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
+    return fit(shares, rows["label"].to_numpy())
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, from 0 to 1: higher means label 1 is likelier.
 
-    ``labelled(doc_id, text, label)`` teaches what the labels mean; of more than
-    ``LEARN_ROWS`` rows a fixed sample is used, and rows without a label are
-    left out. Without any labelled rows every score is 0.5. Only the text
-    counts; NULL is an empty text, which is scored like others. An earlier
-    ``quality_score`` is replaced.
+    ``labels(doc_id, label)`` marks some of ``docs``; of more than
+    ``LEARN_ROWS`` a fixed sample is used, and NULL labels are left out. Without
+    any every score is 0.5. Only the text counts; NULL is an empty text, which
+    is scored like others. An earlier ``quality_score`` is replaced.
     """
-    sample = labelled.where("label is not null").select("doc_id", "text", "label").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(LEARN_ROWS).collect()
-    model = docs.sparkSession.sparkContext.broadcast(fit([r.text for r in sample], [r.label for r in sample]))
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
     docs = docs.drop("quality_score")
     names, at = [*docs.columns, "quality_score"], docs.columns.index("text")
 
