@@ -32,8 +32,7 @@ def _with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that labelled neighbours don't vote out."""
     labels = spark.read.parquet(os.path.join(base, "labels.parquet"))
-    labelled = docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    scored = score_quality(docs, labelled)
+    scored = score_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
