@@ -210,18 +210,20 @@ def _after(spark: SparkSession, base: str):
     return AfterLoad(_eod(spark, base))
 
 
-def _fresh_warehouse(spark: SparkSession, base: str,
-                     names: tuple[str, ...] = ("asset_master", "market_bars", "governance_audits")):
-    """A warehouse in a new work folder, seeded with the stored tables ``names`` of ``base``.
+def _warehouse(spark: SparkSession, base: str, location: str | None,
+               names: tuple[str, ...] = ("asset_master", "market_bars", "governance_audits"),
+               database: str | None = None):
+    """The tables ``names`` of the warehouse at ``location``, by default a new one.
 
-    Tables not named are created empty.
+    A table that the warehouse lacks begins as the stored table in ``base``,
+    which is read where it lies.
     """
     from tidemark.session import new_work_dir
+    from tidemark.sources.tables import table_path
     from tidemark.sources.warehouse import open_warehouse
 
-    t = Tables(spark, base)
-    seed = {name: getattr(t, name) for name in names}
-    return open_warehouse(spark, new_work_dir(spark, "warehouse"), seed)
+    seed = {name: table_path(base, name) for name in names}
+    return open_warehouse(spark, location or new_work_dir(spark, "warehouse"), seed, database, names)
 
 
 def parse_price_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -322,30 +324,30 @@ def rejected_audits(spark: SparkSession, base: str) -> DataFrame:
     return write_table(spark, out, new_work_dir(spark, "quarantine/audits"))
 
 
-def load_asset_master(spark: SparkSession, base: str) -> DataFrame:
+def load_asset_master(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Upsert every run's applied dimension batch and return the new dimension."""
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base, ("asset_master",))
+    wh = _warehouse(spark, base, location, ("asset_master",))
     wh.replace("asset_master", e.loaded_assets(wh.table("asset_master")))
     return wh.table("asset_master")
 
 
-def load_market_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Merge accepted payloads into the bars; only touched month partitions are rewritten."""
+def load_market_bars(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Merge accepted payloads into the bars; only the months they touch are written."""
     from tidemark.plans.writes import write_loaded_bars
 
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base, ("market_bars",))
+    wh = _warehouse(spark, base, location, ("market_bars",))
     write_loaded_bars(wh, e)
     return wh.table("market_bars")
 
 
-def load_governance_audits(spark: SparkSession, base: str) -> DataFrame:
-    """Score and upsert each run's audits; only touched month partitions are rewritten."""
+def load_governance_audits(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Score and upsert each run's audits; only the months they touch are written."""
     from tidemark.plans.writes import write_loaded_audits
 
     e = _eod(spark, base)
-    wh = _fresh_warehouse(spark, base, ("governance_audits",))
+    wh = _warehouse(spark, base, location, ("governance_audits",))
     write_loaded_audits(wh, e)
     return wh.table("governance_audits")
 
@@ -359,18 +361,19 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     return write_table(spark, out, new_work_dir(spark, "summaries/load_summary"))
 
 
-def end_of_day_run(spark: SparkSession, base: str) -> DataFrame:
+def end_of_day_run(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Run every landed run's loads into a warehouse and return one summary row per run."""
     from tidemark.plans.writes import run_end_of_day
 
-    return run_end_of_day(spark, _eod(spark, base), _fresh_warehouse(spark, base))
+    return run_end_of_day(spark, _eod(spark, base), _warehouse(spark, base, location))
 
 
-def open_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def open_warehouse(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Create the warehouse tables from the stored tables, register them, list them."""
     from tidemark.plans.writes import describe_warehouse
+    from tidemark.sources.warehouse import DEFAULT_DATABASE
 
-    return describe_warehouse(_fresh_warehouse(spark, base))
+    return describe_warehouse(_warehouse(spark, base, location, database=DEFAULT_DATABASE))
 
 
 # ---------------------------------------------------------------- monitoring

@@ -127,8 +127,12 @@ class EndOfDay:
         return self._keep("known", asset_ops.known_since(self.t.asset_master, self.applied_asset_rows))
 
     def is_known(self) -> F.Column:
-        """True when a row's run (``started_at``) may reference its symbol (``known_since``)."""
-        return F.coalesce(F.col("known_since") <= F.col("started_at"), F.lit(False))
+        """True when a row's run (``started_at``) may reference its symbol (``known_since``).
+
+        A run without a start, because it is not listed, knows the stored symbols.
+        """
+        start = F.coalesce("started_at", F.lit(asset_ops.EARLIEST).cast("timestamp_ntz"))
+        return F.coalesce(F.col("known_since") <= start, F.lit(False))
 
     def loaded_assets(self, stored: DataFrame | None = None) -> DataFrame:
         """The dimension after every applied batch, in run and row order."""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.window import rolling_close_stats
 from tidemark.plans import report
 from tidemark.plans.loads import EndOfDay
-from tidemark.schemas import REPORT_COLUMNS
+from tidemark.schemas import REPORT_COLUMNS, WAREHOUSE_SPECS
+from tidemark.sources.warehouse import in_months, months_of
 
 SYMBOL = "trading_symbol"
 DATE = "trading_date"
@@ -23,16 +26,31 @@ class AfterLoad:
         self.eod = eod
         self.t = eod.t
 
-    def new_tables(self):
-        """The loaded bars, dimension and audits, each computed once and staged."""
-        if not hasattr(self, "_new"):
-            e = self.eod
-            self._new = (
-                e._keep("loaded_bars", e.loaded_bars()),
-                e._keep("loaded_assets", e.loaded_assets()),
-                e._keep("loaded_audits", e.loaded_audits()),
-            )
-        return self._new
+    def _merged(self, name: str, stored: DataFrame, incoming: DataFrame, merge) -> DataFrame:
+        """A loaded fact table: the months that incoming rows touch, merged and staged, and the stored rest."""
+        date = WAREHOUSE_SPECS[name].date_column
+        months = months_of(incoming, date)
+        if not months:
+            return stored
+        changed = self.eod._keep(f"loaded_{name}", merge(stored.where(in_months(date, months))))
+        return changed.unionByName(stored.where(~in_months(date, months)))
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        return self._merged("market_bars", self.t.market_bars, self.eod.accepted_bars, self.eod.loaded_bars)
+
+    @cached_property
+    def audits(self) -> DataFrame:
+        return self._merged("governance_audits", self.t.governance_audits, self.eod.applied_audits,
+                            self.eod.loaded_audits)
+
+    @cached_property
+    def assets(self) -> DataFrame:
+        return self.eod._keep("loaded_assets", self.eod.loaded_assets())
+
+    def new_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The loaded bars, dimension and audits."""
+        return self.bars, self.assets, self.audits
 
     def new_report(self) -> DataFrame:
         bars, assets, audits = self.new_tables()
@@ -61,19 +79,21 @@ class AfterLoad:
         """
         earliest = F.lit("0001-01-01").cast("date")
         bar_starts = self.eod.accepted_bars.groupBy(SYMBOL).agg(F.min(DATE).alias("_start"))
-        old_a = self.t.governance_audits.select(
-            SYMBOL, F.col("audit_date").alias(DATE),
-            F.struct("internal_score", "operational_risk_tier").alias("_old"))
-        new_a = self.new_tables()[2].select(
-            SYMBOL, F.col("audit_date").alias(DATE),
-            F.struct("internal_score", "operational_risk_tier").alias("_new"))
+        # Only audits that the loads apply can differ.
+        applied = self.eod.applied_audits.select(SYMBOL, F.col("audit_date").alias(DATE)).distinct()
+
+        def scored(audits: DataFrame, name: str) -> DataFrame:
+            return audits.select(SYMBOL, F.col("audit_date").alias(DATE),
+                                 F.struct("internal_score", "operational_risk_tier").alias(name))
+
         audit_starts = (
-            old_a.join(new_a, KEY, "full")
+            applied.join(scored(self.audits, "_new"), KEY, "left")
+            .join(scored(self.t.governance_audits, "_old"), KEY, "left")
             .where(~F.col("_old").eqNullSafe(F.col("_new")))
             .groupBy(SYMBOL).agg(F.min(DATE).alias("_start"))
         )
         old_n = self.t.asset_master.select(SYMBOL, F.struct("company_name").alias("_old"))
-        new_n = self.new_tables()[1].select(SYMBOL, F.struct("company_name").alias("_new"))
+        new_n = self.assets.select(SYMBOL, F.struct("company_name").alias("_new"))
         name_starts = (
             old_n.join(new_n, SYMBOL, "full")
             .where(~F.col("_old").eqNullSafe(F.col("_new")))
@@ -164,7 +184,7 @@ class AfterLoad:
         """Symbols whose company name the loads add or overwrite."""
         old = self.t.asset_master.select(SYMBOL, F.col("company_name").alias("old_name"),
                                          F.lit(True).alias("_old"))
-        new = self.new_tables()[1].select(SYMBOL, F.col("company_name").alias("new_name"),
+        new = self.assets.select(SYMBOL, F.col("company_name").alias("new_name"),
                                               F.col("pipeline_run_id").alias("last_run_id"))
         joined = new.join(old, SYMBOL, "left")
 
@@ -184,9 +204,9 @@ class AfterLoad:
 
     def unscored_loaded_bars(self) -> DataFrame:
         """Bars the loads insert that have no scored same-day audit."""
-        bars, _, audits = self.new_tables()
-        inserted = bars.join(self.t.market_bars.select(*KEY), KEY, "left_anti")
-        scores = audits.select(SYMBOL, F.col("audit_date").alias(DATE), "internal_score",
+        incoming = self.eod.collapsed_bars().select(*KEY, F.col("last_run_id").alias("pipeline_run_id"))
+        inserted = incoming.join(self.t.market_bars.select(*KEY), KEY, "left_anti")
+        scores = self.audits.select(SYMBOL, F.col("audit_date").alias(DATE), "internal_score",
                                F.lit(True).alias("_audit"))
         joined = inserted.join(scores, KEY, "left")
         reason = F.when(F.col("_audit").isNull(), F.lit("no_audit")).when(

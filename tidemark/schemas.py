@@ -182,3 +182,23 @@ REPORT_COLUMNS = [
     "avg_30d", "volatility_percentage", "internal_score", "operational_risk_tier",
     "is_compliance_violation",
 ]
+
+REPORT_SPEC = TableSpec(
+    name="exception_report",
+    schema=T.StructType([
+        _f("trading_symbol", T.StringType()),
+        _f("company_name", T.StringType()),
+        _f("trading_date", T.DateType()),
+        _f("close_price", PRICE),
+        _f("stddev_30d", T.DoubleType()),
+        _f("avg_30d", T.DoubleType()),
+        _f("volatility_percentage", T.DoubleType()),
+        _f("internal_score", SCORE),
+        _f("operational_risk_tier", T.StringType()),
+        _f("is_compliance_violation", T.IntegerType()),
+    ]),
+    keys=("trading_symbol", "trading_date"),
+    updated=(),
+    frozen=(),
+    date_column="trading_date",
+)

@@ -19,11 +19,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "tidemark",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict | None = None,
-    driver_memory: str = "16g",
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session configured for the tidemark jobs.
 
@@ -32,12 +32,11 @@ def build_session(
     sort-merge partitions are split, and small shuffle partitions are
     coalesced. ``requireAllClusterKeysForCoPartition=false`` lets a join on
     (symbol, date) reuse a partitioning on symbol alone, which saves one
-    exchange in the exception report.
+    exchange in the exception report. The master, the shuffle partitions and
+    the driver's memory are left to the cluster unless they are given.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -45,9 +44,11 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", driver_memory)
     )
-    for key, value in (extra_conf or {}).items():
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions,
+             "spark.driver.memory": driver_memory}
+    given = {key: str(value) for key, value in given.items() if value is not None}
+    for key, value in (given | (extra_conf or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -59,13 +60,17 @@ def work_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session; if it is unset, makes a
     private temporary folder, sets it as the checkpoint directory and returns
-    it.
+    it. Only a local master may do without the setting: executors elsewhere
+    could not see such a folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -6,10 +6,9 @@ history in one run; for symbols, one run's symbol list. The tables
 (``record_pos``, ``record`` as JSON text); a body that is not a non-empty
 array is kept as a single row with a NULL position and the whole body.
 
-Records are parsed with a declared schema in which every field is a string:
-Spark then keeps numeric tokens as their literal text, so prices are rounded
-from the vendor's own digits rather than from a binary double, and
-``json_object_keys`` tells an absent field from a JSON null.
+Records are parsed with declared schemas. Numbers are read as decimals, so
+prices are rounded from the vendor's own digits rather than from a binary
+double; ``json_object_keys`` tells an absent field from a JSON null.
 """
 
 from __future__ import annotations
@@ -36,17 +35,19 @@ NUMERIC_FIELDS = {
     "close": ("close_price", "decimal(12,4)"),
     "volume": ("volume", "decimal(18,4)"),
 }
+# Numbers are read a second time as decimals: as text they would pass through a double.
+PRICE_NUMBER_SCHEMA = T.StructType([T.StructField(f, T.DecimalType(38, 18)) for f in NUMERIC_FIELDS])
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def elements(feed: DataFrame) -> DataFrame:
     """Distinct array elements of a feed: one row per (payload_id, record_pos).
 
-    Rows repeated exactly are copies, so deduplication keys on the position
-    only and never hashes the record text; it is a hash aggregate whose
-    partial (map-side) step already folds copies of a hot payload.
+    Rows that share a payload and a position are exact copies, so whole rows
+    are compared: that is a hash aggregate, which folds copies before the
+    shuffle and needs no sort.
     """
-    return feed.where(F.col("record_pos").isNotNull()).dropDuplicates(["payload_id", "record_pos"])
+    return feed.where(F.col("record_pos").isNotNull()).distinct()
 
 
 def bodies(feed: DataFrame) -> DataFrame:
@@ -54,15 +55,6 @@ def bodies(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("record_pos").isNull()).dropDuplicates(["payload_id"])
 
 
-def to_decimal(text: Column, target: str) -> Column:
-    """A JSON number or numeric string, rounded half away from zero to 4 places.
-
-    NULL when the text is not numeric or the value does not fit ``target``.
-    """
-    parsed = text.try_cast("decimal(38,18)")
-    return F.round(parsed, 4).try_cast(target)
-
-
 def to_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` calendar date, else NULL (``2026-02-30`` is NULL)."""
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
@@ -79,7 +71,7 @@ def parse_price_feed(price_feed: DataFrame) -> DataFrame:
     keys = F.coalesce(F.json_object_keys(F.col("record")), F.array().cast("array<string>"))
     parsed = elements(price_feed).select(
         "payload_id", "record_pos", "run_id", "requested_symbol", "landed_at",
-        rec.alias("_r"), keys.alias("_k"),
+        rec.alias("_r"), keys.alias("_k"), F.from_json(F.col("record"), PRICE_NUMBER_SCHEMA).alias("_n"),
     )
     typed = [
         F.col("_r.trading_symbol").alias("trading_symbol"),
@@ -88,7 +80,8 @@ def parse_price_feed(price_feed: DataFrame) -> DataFrame:
     failed = [F.col("_r.date").isNotNull() & to_date(F.col("_r.date")).isNull()]
     for field, (name, target) in NUMERIC_FIELDS.items():
         raw = F.col(f"_r.{field}")
-        value = to_decimal(raw, target)
+        # Rounded half away from zero; NULL if the text is no number or too large.
+        value = F.round(F.col(f"_n.{field}"), 4).try_cast(target)
         typed.append(value.alias(name))
         failed.append(raw.isNotNull() & value.isNull())
     bad = F.coalesce(F.length(F.col("_r.trading_symbol")) > MAX_SYMBOL_LENGTH, F.lit(False))
@@ -143,10 +136,22 @@ def offered_name(parsed_symbols: DataFrame) -> Column:
     )
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether the text is one JSON value with nothing behind it.
+
+    The JSON functions stop at the end of the first value. Wrapped in an array
+    and in an object, any further text breaks one or the other.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def classify_body(body: Column) -> Column:
     """'empty', 'empty_array', 'error' (a complete JSON object) or 'malformed'."""
     return (
         F.when(body.rlike(r"^\s*$"), F.lit("empty"))
+        .when(~_is_one_value(body), F.lit("malformed"))
         .when(F.coalesce(F.json_array_length(body) == 0, F.lit(False)), F.lit("empty_array"))
         .when(F.json_object_keys(body).isNotNull(), F.lit("error"))
         .otherwise(F.lit("malformed"))

@@ -1,185 +1,195 @@
 """The Parquet warehouse: create, register, read and rewrite its tables.
 
-Layout, below one warehouse location (a shared folder):
-
-* ``asset_master/``      unpartitioned (one row per symbol, small).
-* ``market_bars/``       partitioned by ``partition_month`` = first day of the
-  trading date's month.
-* ``governance_audits/`` partitioned by ``partition_month`` of the audit date.
-
-Within a partition, files are range-partitioned and sorted by
-(trading_symbol, date), so Parquet min/max statistics skip files for symbol
-filters. Tables are registered in a catalog database whose location is also
-below the warehouse, so a new session that opens the same location reads the
-current contents (partitions are recovered on open).
-
-Plain Parquet has no ``MERGE``, and Spark refuses to overwrite a path that
-the same plan reads. A rewrite therefore writes the new contents of the
-touched partitions to a staging folder first, then replaces exactly those
-partitions with a dynamic partition overwrite. A rewrite is idempotent: the
-merge functions return the same rows when the same input is applied again,
-so rerunning after a stop cannot apply a change twice.
+A table is a list of folders, written down in versions:
+
+* a base folder with the whole table as it was first adopted or created, and
+* one folder for each month rewritten since (the dimension has no months).
+
+A load writes only the months it changes into a new folder, and then one small
+version file that names them. The version file is what commits the change: a
+run that stops before it leaves the table as it was, and a reader that opened
+an earlier version keeps its files, which are never overwritten. A month that
+has no rows left is listed without a folder. Existing Parquet tables are
+adopted where they lie, so that opening a warehouse copies nothing.
+
+Each opened table is registered as a view in the warehouse's own database, so
+that other sessions read its current contents.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.schemas import REPORT_COLUMNS, WAREHOUSE_SPECS, TableSpec
+from tidemark.schemas import REPORT_SPEC, WAREHOUSE_SPECS, TableSpec
 from tidemark.session import new_work_dir
 
 PARTITION = "partition_month"
 DEFAULT_DATABASE = "tidemark_warehouse"
+VERSION = "version long, month date, path string"
+
 
+def _next_month(month: dt.date) -> dt.date:
+    return dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
 
-def with_partition(df: DataFrame, date_column: str | None) -> DataFrame:
-    if date_column is None:
-        return df
-    return df.withColumn(PARTITION, F.trunc(F.col(date_column), "month"))
 
+def in_months(column: str, months: list[dt.date]) -> Column:
+    """Whether a date lies in one of ``months``, as ranges that reach the Parquet scan."""
+    out = F.lit(False)
+    for month in months:
+        out = out | ((F.col(column) >= F.lit(month)) & (F.col(column) < F.lit(_next_month(month))))
+    return out
 
-def _layout(df: DataFrame, spec_keys: tuple[str, ...], partitioned: bool) -> DataFrame:
-    """Range-partition on the table's key so files hold contiguous symbol ranges."""
-    cols = ([PARTITION] if partitioned else []) + list(spec_keys)
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
+def months_of(rows: DataFrame, date_column: str) -> list[dt.date]:
+    """The distinct months of a date column: one row for each month reaches the driver."""
+    month = F.trunc(F.col(date_column), "month")
+    return sorted(r[0] for r in rows.select(month).where(month.isNotNull()).distinct().collect())
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException:
-        return False
+
+class VersionedTable:
+    """One table at one folder, read and rewritten by versions."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self.spark = spark
+        self.path = path
+        self.spec = spec
+
+    def _parts(self) -> tuple[int, dict[dt.date | None, str | None]]:
+        """The latest version and its folders: the base under None, then changed months."""
+        try:
+            rows = self.spark.read.schema(VERSION).option("recursiveFileLookup", "true").parquet(
+                os.path.join(self.path, "_versions"))
+            last = rows.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            last = None
+        if last is None:
+            return -1, {}
+        return last, {r.month: r.path for r in rows.where(F.col("version") == last).collect()}
+
+    def exists(self) -> bool:
+        return self._parts()[0] >= 0
+
+    def _commit(self, version: int, parts: dict[dt.date | None, str | None]) -> None:
+        rows = [(version, month, path) for month, path in parts.items()]
+        self.spark.createDataFrame(rows, VERSION).coalesce(1).write.parquet(
+            os.path.join(self.path, "_versions", f"{version:012d}-{uuid.uuid4().hex}"))
+
+    def _write(self, rows: DataFrame, by_month: bool) -> str:
+        folder = os.path.join(self.path, "data", uuid.uuid4().hex)
+        keys = list(self.spec.keys)
+        rows = rows.select(*self.spec.columns)
+        if not by_month:
+            rows.sortWithinPartitions(*keys).write.parquet(folder)
+            return folder
+        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(8))
+        rows = rows.withColumn(PARTITION, F.trunc(F.col(self.spec.date_column), "month"))
+        rows.repartition(PARTITION, bucket).sortWithinPartitions(PARTITION, *keys).write.partitionBy(PARTITION).parquet(folder)
+        return folder
+
+    def adopt(self, source: DataFrame | str) -> None:
+        """Begin with a Parquet table that stays where it lies, or with a frame's rows."""
+        self._commit(0, {None: source if isinstance(source, str) else self._write(source, False)})
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        version, _ = self._parts()
+        self._commit(version + 1, {None: self._write(rows, False)})
+
+    def rewrite(self, months: list[dt.date], rows: DataFrame) -> None:
+        """Replace the rows of ``months`` with ``rows``; without months nothing happens."""
+        if not months:
+            return
+        version, parts = self._parts()
+        folder = self._write(rows.where(in_months(self.spec.date_column, months)), True)
+        try:
+            written = {r[0] for r in self._read_months(folder).select(PARTITION).distinct().collect()}
+        except AnalysisException:
+            written = set()
+        self._commit(version + 1, parts | {m: folder if m in written else None for m in months})
+
+    def _read_months(self, folder: str) -> DataFrame:
+        schema = T.StructType([*self.spec.schema.fields, T.StructField(PARTITION, T.DateType())])
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The table as of now. Later rewrites don't change what this frame reads."""
+        _, parts = self._parts()
+        rows = self.spark.read.schema(self.spec.schema).parquet(parts.pop(None))
+        if parts:
+            rows = rows.where(~in_months(self.spec.date_column, sorted(parts)))
+        for folder in sorted({path for path in parts.values() if path}):
+            own = sorted(m for m, path in parts.items() if path == folder)
+            rows = rows.unionByName(self._read_months(folder).where(F.col(PARTITION).isin(own)).drop(PARTITION))
+        return rows.select(*self.spec.columns)
+
+    def register(self, name: str) -> None:
+        """Point the permanent view ``name`` at the current contents."""
+        _, parts = self._parts()
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.spec.schema.fields)
+        base, date = parts.pop(None), self.spec.date_column
+        listed = ", ".join(f"DATE'{m}'" for m in sorted(parts))
+        kept = f" WHERE trunc(`{date}`, 'month') NOT IN ({listed})" if parts else ""
+        selects = [f"SELECT {columns} FROM parquet.`{base}`{kept}"]
+        for folder in sorted({path for path in parts.values() if path}):
+            own = ", ".join(f"DATE'{m}'" for m, path in sorted(parts.items()) if path == folder)
+            selects.append(f"SELECT {columns} FROM parquet.`{folder}` WHERE {PARTITION} IN ({own})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
 
 
 class Warehouse:
-    """The three warehouse tables at one location."""
+    """The warehouse tables at one location, or those of them that a job needs."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None,
+                 names: tuple[str, ...] = tuple(WAREHOUSE_SPECS)):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.database = database
+        self.database = database or f"tidemark_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self.tables = {n: VersionedTable(spark, self.path(n), WAREHOUSE_SPECS[n]) for n in names}
 
-    # ---------------------------------------------------------------- layout
     def path(self, name: str) -> str:
         return os.path.join(self.location, name)
 
-    def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
-
-    def staging_path(self, name: str) -> str:
-        return os.path.join(self.location, "_staging", name, uuid.uuid4().hex)
-
-    # -------------------------------------------------------------- lifecycle
-    def open(self, seed: dict[str, DataFrame] | None = None) -> "Warehouse":
-        """Create any absent table (empty, or from ``seed``) and register all three."""
-        seed = seed or {}
-        db_path = os.path.join(self.location, "_catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{db_path}'")
-        for name, spec in WAREHOUSE_SPECS.items():
-            path = self.path(name)
-            if not path_exists(self.spark, path):
-                rows = seed.get(name)
-                if rows is None:
-                    rows = self.spark.createDataFrame([], spec.schema)
-                self._write(spec, rows.select(*spec.columns), path, mode="errorifexists",
-                            shuffle=False)
-            self._register(spec)
+    def open(self, seed: dict[str, DataFrame | str] | None = None) -> "Warehouse":
+        """Create absent tables, empty or from ``seed`` (rows, or the path of a table to adopt), and register all."""
+        catalog = os.path.join(self.location, "_catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{catalog}'")
+        for name, table in self.tables.items():
+            if not table.exists():
+                rows = (seed or {}).get(name)
+                table.adopt(self.spark.createDataFrame([], table.spec.schema) if rows is None else rows)
+            self._register(name)
         return self
 
-    def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str,
-               shuffle: bool = True) -> None:
-        """Write rows in the table layout.
-
-        ``shuffle=False`` (the initial copy) skips the range exchange and only
-        sorts each input partition by month and key; partitions rewritten later
-        get the range layout.
-        """
-        partitioned = spec.date_column is not None
-        rows = with_partition(df, spec.date_column)
-        if shuffle:
-            rows = _layout(rows, spec.keys, partitioned)
-        else:
-            cols = ([PARTITION] if partitioned else []) + list(spec.keys)
-            rows = rows.sortWithinPartitions(*cols)
-        out = rows.write.mode(mode)
-        if partitioned:
-            out = out.partitionBy(PARTITION)
-        out.parquet(path)
-
-    def _register(self, spec: TableSpec) -> None:
-        name = self.qualified(spec.name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        if spec.date_column is not None:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({cols}, `{PARTITION}` date) USING parquet "
-                f"PARTITIONED BY (`{PARTITION}`) LOCATION '{self.path(spec.name)}'"
-            )
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{self.path(spec.name)}'"
-            )
-
-    # ----------------------------------------------------------------- access
+    def _register(self, name: str) -> None:
+        self.tables[name].register(f"`{self.database}`.`{name}`")
+
     def table(self, name: str) -> DataFrame:
-        """Current contents of a warehouse table, without the partition column."""
-        spec = WAREHOUSE_SPECS[name]
-        return self.spark.table(self.qualified(name)).select(*spec.columns)
-
-    def touched_partitions(self, name: str, keys: DataFrame) -> DataFrame:
-        """Distinct partition values of a frame holding the table's date column."""
-        spec = WAREHOUSE_SPECS[name]
-        return keys.select(F.trunc(F.col(spec.date_column), "month").alias(PARTITION)).distinct()
-
-    def rewrite_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace exactly the partitions present in ``rows`` with ``rows``.
-
-        ``rows`` must hold the full new contents of every partition it touches.
-        The write goes to the table's location with a per-write dynamic
-        partition overwrite, so it never depends on the session's
-        ``partitionOverwriteMode``; new partitions are then added to the
-        catalog and cached file listings refreshed.
-        """
-        spec = WAREHOUSE_SPECS[name]
-        staged = self.staging_path(name)
-        self._write(spec, rows.select(*spec.columns), staged, mode="errorifexists")
-        fresh = self.spark.read.parquet(staged)
-        cols = spec.columns + [PARTITION]
-        # The staged files already have the table layout; copy them as they are.
-        (
-            fresh.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path(name))
-        )
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        """Current contents of a warehouse table."""
+        return self.tables[name].read()
+
+    def rewrite_months(self, name: str, months: list[dt.date], rows: DataFrame) -> None:
+        """Replace the rows of ``months``; they may end up without any."""
+        self.tables[name].rewrite(months, rows)
+        self._register(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the whole table (used for the small, unpartitioned dimension)."""
-        spec = WAREHOUSE_SPECS[name]
-        if spec.date_column is not None:
-            self.rewrite_partitions(name, rows)
-            return
-        staged = self.staging_path(name)
-        self._write(spec, rows.select(*spec.columns), staged, mode="errorifexists")
-        fresh = self.spark.read.parquet(staged).select(*spec.columns)
-        fresh.write.mode("overwrite").parquet(self.path(name))
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        """Replace a whole table (used for the small dimension)."""
+        self.tables[name].replace(rows)
+        self._register(name)
 
 
-def open_warehouse(spark: SparkSession, location: str,
-                   seed: dict[str, DataFrame] | None = None) -> Warehouse:
-    """Create the three tables at ``location`` if absent and register them."""
-    return Warehouse(spark, location).open(seed)
+def open_warehouse(spark: SparkSession, location: str, seed: dict[str, DataFrame | str] | None = None,
+                   database: str | None = None, names: tuple[str, ...] = tuple(WAREHOUSE_SPECS)) -> Warehouse:
+    """Create the tables at ``location`` if absent and register them."""
+    return Warehouse(spark, location, database, names).open(seed)
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -189,25 +199,14 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "erro
     long lineage at a shared folder, which survives the loss of executors.
     """
     df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
-
-
-def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the work root and read it back (a reliable lineage cut)."""
-    return write_table(spark, df, new_work_dir(spark, purpose))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish_report(spark: SparkSession, report: DataFrame, extract_path: str | None = None,
                    view_name: str = "vw_grc_exception_report") -> DataFrame:
-    """Write the report as a month-partitioned BI extract and publish it as a view."""
-    path = extract_path or new_work_dir(spark, "extracts/exception_report")
-    (
-        report.withColumn(PARTITION, F.trunc("trading_date", "month"))
-        .repartitionByRange(PARTITION, "trading_symbol", "trading_date")
-        .write.mode("errorifexists")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    extract = spark.read.parquet(path).select(*REPORT_COLUMNS)
-    extract.createOrReplaceTempView(view_name)
-    return extract
+    """Write the report as an extract that can be refreshed by month, and publish it as a view."""
+    extract = VersionedTable(spark, extract_path or new_work_dir(spark, "extracts/exception_report"), REPORT_SPEC)
+    extract.adopt(report)
+    rows = extract.read()
+    rows.createOrReplaceTempView(view_name)
+    return rows

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.loads import EndOfDay
 from tidemark.sources.feeds import parse_price_feed, unusable_payloads
-from tidemark.sources.tables import Tables
-from tidemark.sources.warehouse import PARTITION, Warehouse, write_table
+from tidemark.sources.tables import Tables, table_path
+from tidemark.sources.warehouse import Warehouse, in_months, months_of
 from tidemark.streaming.landing import LandedState, run_to_end
 
 
@@ -38,16 +38,14 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
     and parsed (parsing is row-local, so each row is parsed once); the months
     holding any bar of a payload the batch touches are recomputed from the
     stored bars of those months and the accepted landed rows of those months,
-    and only those month partitions are rewritten. Payload verdicts are
+    and only those months are rewritten. Payload verdicts are
     re-derived from all landed rows of the payloads involved, so a payload
     counts with every row that has arrived, and rejected payloads are written
     to a quarantine folder per micro-batch.
     """
     state = LandedState(spark, state_root)
-    wh = Warehouse(spark, state.path("warehouse"), database="tidemark_stream").open(
-        {"market_bars": tables.market_bars, "asset_master": tables.asset_master,
-         "governance_audits": tables.governance_audits}
-    )
+    wh = Warehouse(spark, state.path("warehouse"), names=("market_bars",)).open(
+        {"market_bars": table_path(tables.base, "market_bars")})
     known = EndOfDay(tables).known
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -58,14 +56,9 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
         parsed_all = spark.read.parquet(state.path("parsed")).drop("epoch").dropDuplicates(
             ["payload_id", "record_pos"])
         touched = price.select("payload_id").distinct()
-        month = F.trunc(F.col("trading_date"), "month")
-        months = parsed_all.join(touched, "payload_id", "left_semi").where(
-            F.col("trading_date").isNotNull()).select(month.alias(PARTITION)).distinct()
-        months = write_table(spark, months, state.path("months", f"epoch={epoch_id}"), "overwrite")
-        if months.isEmpty():
-            return
-        payloads = parsed_all.join(months, month == F.col(PARTITION), "left_semi").select(
-            "payload_id").distinct()
+        months = months_of(parsed_all.join(touched, "payload_id", "left_semi"), "trading_date")
+        # A payload without any valid date touches no month but needs its verdict too.
+        payloads = parsed_all.where(in_months("trading_date", months)).select("payload_id").union(touched).distinct()
         raw = state.feed("price").join(payloads, "payload_id", "left_semi")
         eod = EndOfDay(
             state.tables(tables, ("price",)), stage=False,
@@ -75,10 +68,9 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
         )
         eod.rejected_payloads.write.mode("overwrite").parquet(
             state.path("quarantine", f"epoch={epoch_id}"))
-        stored = tables.market_bars.join(months, month == F.col(PARTITION), "left_semi")
-        accepted = eod.accepted_bars.join(months, month == F.col(PARTITION), "left_semi")
-        eod.__dict__["accepted_bars"] = accepted
-        wh.rewrite_partitions("market_bars", eod.loaded_bars(stored))
+        stored = tables.market_bars.where(in_months("trading_date", months))
+        eod.__dict__["accepted_bars"] = eod.accepted_bars.where(in_months("trading_date", months))
+        wh.rewrite_months("market_bars", months, eod.loaded_bars(stored))
 
     run_to_end(stream, state, on_batch)
     return wh.table("market_bars")
