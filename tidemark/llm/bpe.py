@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_BITS = 10
 # Pre-tokens of more bytes than this have a queue of their own.
 LONG = 256
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 3_000_000
 
 
 class RankQueue:
