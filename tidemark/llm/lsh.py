@@ -159,8 +159,9 @@ def near_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, recall: float
     hashing = fit(np.array([r.vector for r in sample]), k)
     pages, rerank = stage(_pages(rows, hashing), "pages"), _rerank(k)
 
+    # Probes are many times larger than the queries that the optimiser sees, so they are never broadcast.
     def look(queries: DataFrame, recall: float) -> DataFrame:
-        return search(pages.join(_probes(queries, hashing, recall), ["table", "cell"]), rerank, k)
+        return search(pages.join(_probes(queries, hashing, recall).hint("merge"), ["table", "cell"]), rerank, k)
 
     found = stage(ranked(look(queries, recall), k), "found")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))

@@ -172,9 +172,9 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     queries = queries.select("id", "vector").withColumn("bound", F.lit(float("inf")))
     visit = _visit(top, k, slack)
-    near = stage(search(pages.join(_route(queries, roots, radii, True, slack), "region"), visit, k), "near")
+    near = stage(search(pages.join(_route(queries, roots, radii, True, slack).hint("merge"), "region"), visit, k), "near")
     bounds = ranked(near, k).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("kth"))
     distance = F.sqrt(F.greatest(F.lit(0.0), square + top + 2 * F.col("kth")))
     queries = queries.join(bounds, "id", "left").select("id", "vector", F.coalesce(distance, "bound").alias("bound"))
-    far = search(pages.join(_route(queries, roots, radii, False, slack), "region"), visit, k)
+    far = search(pages.join(_route(queries, roots, radii, False, slack).hint("merge"), "region"), visit, k)
     return ranked(near.unionByName(far), k).select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
