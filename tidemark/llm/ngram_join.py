@@ -56,7 +56,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             for _, tokens in shingles(batch.column(0), width):
                 waiting.append(_slot(tokens))
                 n += len(tokens)
-                if n > size:
+                if n > size // 4:
                     total += np.bincount(np.concatenate(waiting), minlength=size)
                     waiting, n = [], 0
             if waiting:
@@ -126,9 +126,11 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``(doc_id, tokens)``: the whole sorted shingle sets of the documents in ``ids``."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [tokens.view(np.int64) for _, tokens in shingles(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["doc_id", "tokens"])
+            for k in range(0, len(batch), 1000):
+                part = batch.slice(k, 1000)
+                sets = [tokens.view(np.int64) for _, tokens in shingles(part.column(1), width)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
+                                                 names=["doc_id", "tokens"])
 
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
