@@ -30,7 +30,7 @@ from tidemark.llm.text import mix, shingles
 
 COUNTER_BITS = 22
 CHUNK = 1 << 16
-MOST_SHARED = 4
+MOST_SHARED = 2
 # Cost of verifying one shingle of a pair, against one row of the prefix index.
 VERIFY_COST = 0.02
 # Ids of this many documents (8 bytes each) may be broadcast.
