@@ -58,3 +58,42 @@ def test_window_job_equals_full_report_rows(spark):
     want = report.exception_report(t.market_bars, t.asset_master, t.governance_audits).where(
         F.col("trading_date").between("2026-10-01", "2026-12-14"))
     assert not compare(got.collect(), want.collect(), got.columns)
+
+
+def test_desk_reports_equal_row_by_row_counts(after):
+    rows = {(r.trading_symbol, r.trading_date): r for r in after.end_of_day_exceptions().collect()}
+    lists = {}
+    for r in after.t.watch_lists.collect():
+        lists.setdefault(r.run_id, set()).add(r.trading_symbol)
+    runs = after.t.eod_runs.collect()
+
+    slices, summary, desks = [], [], {}
+    for run in runs:
+        watched = lists.get(run.run_id, set())
+        own = [rows[s, run.run_date] for s in watched if (s, run.run_date) in rows]
+        slices += [(run.run_id, run.desk, *r) for r in own]
+        summary.append((
+            run.run_id, run.desk, run.run_date, len(own), sum(r.internal_score is not None for r in own),
+            sum(r.is_compliance_violation for r in own),
+            sum(r.operational_risk_tier == "Tier 3 - Critical" for r in own)))
+        desks.setdefault((run.desk, run.run_date), set()).update(watched)
+    trend = []
+    for (desk, day), watched in desks.items():
+        flagged = [rows[s, day].volatility_percentage for s in watched
+                   if (s, day) in rows and rows[s, day].is_compliance_violation]
+        trend.append((desk, day, len(watched), len(flagged), sum(flagged) / len(flagged) if flagged else None))
+
+    for got, want in ((after.desk_exception_report(), slices), (after.desk_violation_summary(), summary),
+                      (after.desk_risk_trend(), trend)):
+        assert not compare(got.collect(), want, got.columns)
+
+
+def test_approximate_symbol_counts_are_close(after):
+    exact = {}
+    dates = {r.run_id: r.run_date for r in after.t.eod_runs.collect()}
+    for r in after.eod.accepted_bars.select("run_id", "trading_symbol").distinct().collect():
+        if r.run_id in dates:
+            exact.setdefault(dates[r.run_id], set()).add(r.trading_symbol)
+    got = {r.run_date: r.approx_symbols for r in after.approx_distinct_symbols_loaded().collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[d] - len(exact[d])) <= max(1, 0.05 * len(exact[d])) for d in exact)

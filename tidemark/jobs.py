@@ -102,6 +102,13 @@ def volatility_tier_matrix(spark: SparkSession, base: str) -> DataFrame:
     return report.volatility_tier_matrix(rv)
 
 
+def missed_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Volatile days that escape the flag for lack of a score, though the last score was under 50."""
+    t = Tables(spark, base)
+    rv = report.report_with_volatile(t.market_bars, t.asset_master, t.governance_audits)
+    return report.missed_exceptions(rv, t.governance_audits)
+
+
 # ------------------------------------------------------------------ governance
 
 def score_assessments(spark: SparkSession, base: str) -> DataFrame:
@@ -480,6 +487,11 @@ def desk_violation_summary(spark: SparkSession, base: str) -> DataFrame:
     return _after(spark, base).desk_violation_summary()
 
 
+def desk_risk_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per desk and run date, the watched symbols in violation and their mean volatility."""
+    return _after(spark, base).desk_risk_trend()
+
+
 def restated_bars(spark: SparkSession, base: str) -> DataFrame:
     """Stored bars whose close or volume the feed restates."""
     return _after(spark, base).restated_bars()

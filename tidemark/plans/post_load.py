@@ -247,3 +247,22 @@ class AfterLoad:
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
               for c in ("reported", "scored", "violations", "tier3")],
         )
+
+    def desk_risk_trend(self) -> DataFrame:
+        """Per desk and run date: watched symbols, those in violation and their mean volatility.
+
+        A symbol counts once, also if a stopped run and its restart both watch it.
+        """
+        days = self.t.eod_runs.select(RUN, "desk", F.col("run_date").alias(DATE))
+        watched = self.t.watch_lists.select(RUN, SYMBOL).join(days, RUN).select("desk", *KEY).distinct()
+        flagged = report.compliance_violations(self.end_of_day_exceptions()).select(*KEY, "volatility_percentage")
+        counts = watched.join(flagged, KEY, "left").groupBy("desk", DATE).agg(
+            F.count(F.lit(1)).alias("watched_symbols"),
+            F.count("volatility_percentage").alias("symbols_in_violation"),
+            F.avg("volatility_percentage").alias("mean_volatility"),
+        )
+        return days.select("desk", DATE).distinct().join(counts, ["desk", DATE], "left").select(
+            "desk", F.col(DATE).alias("run_date"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("watched_symbols", "symbols_in_violation")],
+            "mean_volatility",
+        )

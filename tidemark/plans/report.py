@@ -268,3 +268,23 @@ def symbol_volatility_trend(report: DataFrame) -> DataFrame:
         F.max(vol).alias("max_volatility"),
         F.count(F.when(F.col("is_compliance_violation") == 1, 1)).alias("violation_days"),
     )
+
+
+def missed_exceptions(report_volatile: DataFrame, audits: DataFrame, min_score=DEFAULT_MIN_SCORE) -> DataFrame:
+    """Volatile days without a score whose symbol was last scored under ``min_score``.
+
+    One window a symbol carries the last earlier score to each such day. Only
+    the volatile, unscored report rows and the scored audits enter it.
+    """
+    missed = report_volatile.where(F.col("volatile") & F.col("internal_score").isNull()).select(
+        SYMBOL, DATE, "company_name", "volatility_percentage", F.lit(True).alias("_missed"))
+    scores = audits.where(F.col("internal_score").isNotNull()).select(
+        SYMBOL, F.col("audit_date").alias(DATE), F.struct("audit_date", "internal_score").alias("_last"))
+    last = F.last("_last", ignorenulls=True).over(Window.partitionBy(SYMBOL).orderBy(DATE))
+    rows = missed.unionByName(scores, allowMissingColumns=True).withColumn("_last", last)
+    return rows.where(F.col("_missed") & (F.col("_last.internal_score") < F.lit(min_score))).select(
+        SYMBOL, DATE, "company_name", "volatility_percentage",
+        F.col("_last.audit_date").alias("last_audit_date"),
+        F.col("_last.internal_score").alias("last_score"),
+        F.date_diff(DATE, "_last.audit_date").alias("days_since_audit"),
+    )
