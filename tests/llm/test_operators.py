@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.llm import jobs
 from tidemark.llm.bpe import PATTERN, decode_ids, encode_texts
-from tidemark.llm.html import extract_main_text
+from tidemark.llm.html import extract_main_text, main_text
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.lsh import near_vectors
 from tidemark.llm.mtree import top_products
@@ -116,6 +116,17 @@ def test_main_text_leaves_out_the_frame_of_a_page(spark):
         "", "", "A & B\n\nFirst part here\n\nEnd.", f"A & B\n\nFirst part here\n\nEnd.\n\n{long.strip()}"]
 
 
+def test_a_story_beside_teaser_articles_is_the_main_text():
+    story = [f"Paragraph {k} of the story goes on for quite a while, as those of stories do. " * 4 for k in range(5)]
+    body = "".join(f"<p>{text}</p>" for text in story)
+    cards = "".join(f"<article><h3><a href='/{k}'>Card {k}</a></h3><p>A short teaser.</p></article>" for k in range(4))
+    expected = "\n\n".join(text.strip() for text in story)
+    assert main_text(f"{cards}<div>{body}</div>{cards}") == expected
+    assert main_text(f"<main>{cards}<div>{body}</div></main>") == expected
+    linked = f"<main><h1><a href='/'>Title</a></h1><article>{body}<aside>x</aside><aside>y</aside><aside>z</aside><p>End.</p></article></main>"
+    assert main_text(f"<div>Some words about this site.</div>{linked}{cards}") == f"Title\n\n{expected}\n\nEnd."
+
+
 def vector_rows(spark, n=900, size=8):
     values = np.random.default_rng(2).integers(-9, 9, (n, size)).astype(float)
     values[: n // 3] = values[0]

@@ -3,6 +3,9 @@
 Markup is stripped to one line for each block. Menus, forms, adverts and
 comments leave lines without text, so sums over a sliding window of lines surge
 where the article begins and dive where it ends. What lies between is kept.
+
+``article`` and ``main`` elements only add weight, since pages also use them for
+teaser cards. Each is held against the fullest window of the page.
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WINDOW = 3
-# Characters in a window that an article begins with, where no element marks it.
+# Characters in a window that an article begins with.
 SURGE = 80
+# A part of the page counts if its fullest window has this share of the page's fullest.
+LEAST_MARKED, LEAST_OTHER = 1 / 4, 1 / 2
 
 _RAW = "script|style|noscript|template|textarea|iframe|svg|title|select|object|canvas|math"
 _MARKUP = re.compile(
@@ -28,6 +33,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav aside footer form button dialog menu".split())
 _BODY = frozenset(("article", "main"))
+# Whether a main element holds a line, and the number of the outermost article that does, or 0.
+Part = tuple[bool, int]
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 # Words in a class, id or role that mark what is not the article.
@@ -40,18 +47,24 @@ _OTHER = re.compile(
 _FRAME = re.compile(r"(?<![a-z])(?:header|footer|masthead|copyright)(?![a-z])", re.I)
 
 
-def _lines(html: str) -> list[tuple[str, int, bool]]:
-    """Each block's text, its characters outside links, and whether an article element holds it."""
-    lines: list[tuple[str, int, bool]] = []
+def _lines(html: str) -> list[tuple[str, int, Part]]:
+    """Each block's text, its size and the part of the page it is in.
+
+    The size is the characters outside links; in an article or main element,
+    where links belong to the text, it is all characters.
+    """
+    lines: list[tuple[str, int, Part]] = []
     parts: list[str] = []
-    linked = inside = links = depth = at = 0
+    within = dict.fromkeys(_BODY, 0)
+    linked = inside = links = depth = at = articles = 0
     skipped = ""
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), inside > 0))
+            part = within["main"] > 0, articles if within["article"] else 0
+            lines.append((text, len(text) if inside else max(0, len(text) - linked), part))
         parts.clear()
         linked = 0
 
@@ -79,7 +92,8 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
         if tag == "a":
             links = 0 if close else 1
         elif tag in _BODY and close:
-            inside = max(0, inside - 1)
+            within[tag] = max(0, within[tag] - 1)
+            inside = sum(within.values())
         if close:
             continue
         attributes = match["attributes"]
@@ -88,8 +102,11 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
         if tag in _ASIDE or tag == "header" and not inside or other or attributes and _HIDDEN.search(attributes):
             end_line()
             skipped, depth = tag, 1
-            lines.append(("", 0, inside > 0))
+            if not inside:
+                lines.append(("", 0, (False, 0)))
         elif tag in _BODY:
+            articles += tag == "article" and not within[tag]
+            within[tag] += 1
             inside += 1
     if not skipped:
         parts.append(html[at:])
@@ -97,19 +114,35 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _window_sums(sizes: list[int]) -> list[int]:
+    return [sum(sizes[k: k + WINDOW]) for k in range(len(sizes))]
+
+
+def _without_thin_parts(lines: list[tuple[str, int, Part]]) -> list[tuple[str, int]]:
+    """Texts and sizes of the lines; those of parts far thinner than the fullest are empty."""
+    sizes: dict[Part, list[int]] = {}
+    for _, size, part in lines:
+        sizes.setdefault(part, []).append(size)
+    fullest = {part: max(_window_sums(own)) for part, own in sizes.items()}
+    most = max(fullest.values(), default=0)
+    # Headings and leads often stand in the main element, before the article.
+    if (True, 0) in fullest:
+        fullest[True, 0] = max(full for (in_main, _), full in fullest.items() if in_main)
+    kept = {part for part, full in fullest.items() if full >= most * (LEAST_MARKED if any(part) else LEAST_OTHER)}
+    return [(text, size) if part in kept else ("", 0) for text, size, part in lines]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by blank lines; empty if there is none.
 
-    An ``article`` or ``main`` element bounds the text where a page has one. In
-    other pages text begins where a window of ``WINDOW`` lines holds ``SURGE``
-    characters outside links, and goes on until a window holds none. If no
-    window does, the fullest stretch is taken.
+    Text begins where a window of ``WINDOW`` lines holds ``SURGE`` characters,
+    and goes on until a window holds none. If no window does, the fullest
+    stretch is taken. An ``article`` or ``main`` element is left out if it is
+    thin beside the rest of the page, and so is the rest beside a full one.
     """
-    lines = _lines(html or "")
-    if any(inside and text for text, _, inside in lines):
-        return "\n\n".join(text for text, _, inside in lines if inside and text)
-    sizes = [size for _, size, _ in lines]
-    sums = [sum(sizes[k: k + WINDOW]) for k in range(len(sizes))]
+    lines = _without_thin_parts(_lines(html or ""))
+    sizes = [size for _, size in lines]
+    sums = _window_sums(sizes)
     stretches, first = [], None
     for k, total in enumerate([*sums, 0]):
         if total and first is None:
@@ -124,7 +157,7 @@ def main_text(html: str | None) -> str:
     for most, lo, hi in stretches:
         if most >= least:
             full = [k for k in range(lo, hi) if sizes[k]]
-            kept += [text for text, _, _ in lines[full[0]: full[-1] + 1] if text]
+            kept += [text for text, _ in lines[full[0]: full[-1] + 1] if text]
     return "\n\n".join(kept)
 
 
