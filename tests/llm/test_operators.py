@@ -77,11 +77,23 @@ def test_secrets_have_exact_spans_and_are_masked(spark):
     found = find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.stop) for s in r.spans] for r in found]
     assert spans == [[], [("assign", 2, 22)], [("access", 0, 20)], [("hex", 0, 24), ("assign", 25, 62), ("hex", 32, 62)],
-                     [], [("opaque", 4, 4 + len(live))], [], []]
+                     [], [("opaque", 4, 4 + len(live))], [("opaque", 4, 4 + len(copied))], [("opaque", 5, 5 + len(copied))]]
     masked = redact_secrets(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in masked] == [
         None, "é [REDACTED]' and token: abc", "[REDACTED]", "[REDACTED] [REDACTED]", texts[4], "use [REDACTED] here",
-        texts[6], texts[7]]
+        "use [REDACTED]", "also [REDACTED]"]
+
+
+def test_only_values_of_many_independent_owners_are_examples(spark):
+    # Made-up credentials: in texts of their own, in copies of one text, and in one source's documents.
+    example, copied, own = "Zx9" + "aB3d" * 6, "Qw7" + "eR5t" * 6, "Mn4" + "kL8p" * 6
+    page = " ".join(f"word{k}" for k in range(300))
+    rows = [(f"note {k} of owner {k} has {example} in line {k}", f"s{k}") for k in range(12)]
+    rows += [(f"{page} key {copied} {page[:900]} copy{k}", f"s{k}") for k in range(12)]
+    rows += [(f"file {k} of the same owner has {own} in line {k}", "s0") for k in range(12)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = find_secrets(docs).orderBy("doc_id").collect()
+    assert [len(r.spans) for r in found] == [0] * 12 + [1] * 24
 
 
 def test_token_ids_equal_the_library_and_decode_to_the_text(spark):

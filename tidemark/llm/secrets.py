@@ -1,11 +1,11 @@
 """Credentials in texts, told apart by who else has them.
 
 Three patterns find credentials by their form. Long opaque strings are only
-candidates: the value of a documentation example is copied by many owners, a
-live one is seen with its own owner alone. So candidate values are hashed and
-counted over the whole corpus by distinct owners and repositories, and only
-those of few owners become findings. Everything runs as built-in column
-functions.
+candidates: many independent owners have the value of a documentation example, a
+live one is seen with few. So candidate values are hashed and counted over the
+whole corpus by distinct owners and repositories, and only examples are left
+out. Copies of one text are one witness: a live credential stays one however
+often its text is copied. Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -53,15 +53,24 @@ def _of_kind(kind: str, order: int, spans: Column) -> Column:
         s["stop"].alias("stop"), F.xxhash64(s["value"]).alias("value")))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1,
-                 most_repositories: int = 3) -> DataFrame:
+def _copy_group(text: Column) -> Column:
+    """The smallest hash of three successive words, which copies of a text mostly share."""
+    words = F.array(F.split(F.trim(text), r"\s+"))
+    # As a lambda's variable, the words are split once and not for each of them.
+    return F.transform(words, lambda w: F.array_min(F.transform(
+        w, lambda word, k: F.xxhash64(word, F.get(w, k + 1), F.get(w, k + 2)))))[0]
+
+
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 9,
+                 most_repositories: int = 9) -> DataFrame:
     """``(doc_id, text_hash, base, spans)`` for every row of ``docs``.
 
     ``base`` are the credentials found by form: ``assign`` (a named value of 6
     or more characters), ``access`` (access key ids) and ``hex`` (24 or more
     digits). ``spans`` adds ``opaque`` strings of 24 or more letters and digits,
-    of both cases and with a digit, whose value no more than ``most_owners``
-    owners and ``most_repositories`` repositories have. Both hold structs
+    of both cases and with a digit, except examples: values that more than
+    ``most_owners`` owners and more than ``most_repositories`` repositories have
+    independently. Copies of one text count as one owner's. Both hold structs
     ``(start, order, kind, stop, value)`` in order of position, in code points,
     with the end exclusive and the value hashed. A NULL text has none; a NULL
     owner counts as one owner.
@@ -77,15 +86,17 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     found = stage(docs.select(
         "doc_id", F.xxhash64(text).alias("text_hash"), F.struct(F.col(owner)).alias("owner"),
         F.struct(F.col(repository)).alias("repository"),
-        F.array_sort(base).alias("base"), _of_kind("opaque", 3, opaque).alias("opaque"),
-    ), "secrets")
-
-    candidates = found.select("doc_id", "text_hash", "owner", "repository", F.explode("opaque.value").alias("value"))
-    rare = candidates.groupBy("value").agg(
-        F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"),
-    ).where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
+        F.array_sort(base).alias("base"), _of_kind("opaque", 3, opaque).alias("opaque"), text.alias("text"),
+    ).withColumn("copies", F.when(F.size("opaque") > 0, _copy_group(F.col("text")))).drop("text"), "secrets")
+
+    candidates = found.select("doc_id", "text_hash", "owner", "repository", "copies", F.explode("opaque.value").alias("value"))
+    examples = (
+        candidates.groupBy("value", "copies").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+        .groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
+        .where((F.col("owners") > most_owners) & (F.col("repositories") > most_repositories))
+    )
     live = (
-        candidates.join(rare, "value", "left_semi")
+        candidates.join(examples, "value", "left_anti")
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("value").alias("live"))
     )
     outside = F.filter("opaque", lambda s: F.array_contains("live", s["value"]) & ~F.exists(
