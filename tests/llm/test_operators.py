@@ -96,6 +96,17 @@ def test_only_values_of_many_independent_owners_are_examples(spark):
     assert [len(r.spans) for r in found] == [0] * 12 + [1] * 24
 
 
+def test_every_credential_carries_its_owners(spark):
+    # Made-up credentials.
+    own = [" ".join(f"word{k}of{n}" for n in range(200)) for k in range(12)]
+    rows = [(f"{text} password = 'changeme'", f"s{k}") for k, text in enumerate(own)]
+    rows += [("my own token: hunter22 and " + "ab" * 12, "s0"), ("we two share the hex " + "ab" * 12, "s1"), ("none", "s1")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = find_secrets(docs).orderBy("doc_id").collect()
+    assert [[(s.kind, s.owners, s.repositories, s.example) for s in r.spans] for r in found] == [
+        *[[("assign", 12, 12, True)]] * 12, [("assign", 1, 1, False), ("hex", 2, 2, False)], [("hex", 2, 2, False)], []]
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
     with open(RANKS, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}

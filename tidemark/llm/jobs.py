@@ -69,7 +69,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """The credentials in every document, counted by kind and as a digest and list of spans."""
+    """The credentials in every document, counted by kind and as a digest and list of spans.
+
+    ``ownership`` has for each of the spans how many owners and repositories
+    have its value, and whether that makes it an example or live.
+    """
     found = find_secrets(_table(spark, base, "documents"))
 
     def count(kind: str) -> Column:
@@ -78,8 +82,10 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    ownership = F.array_join(F.transform("spans", lambda s: F.concat_ws(
+        ":", s["owners"], s["repositories"], F.when(s["example"], "example").otherwise("live"))), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"), ownership.alias("ownership"))
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Credentials in texts, told apart by who else has them.
 
 Three patterns find credentials by their form. Long opaque strings are only
-candidates: many independent owners have the value of a documentation example, a
-live one is seen with few. So candidate values are hashed and counted over the
-whole corpus by distinct owners and repositories, and only examples are left
-out. Copies of one text are one witness: a live credential stays one however
+candidates. Many independent owners have the value of a documentation example, a
+live one is seen with few. So the values of both are hashed and counted over the
+whole corpus by distinct owners and repositories. Every finding carries its
+counts, and opaque strings that are examples are left out. Copies of one text are one witness: a live credential stays one however
 often its text is copied. Everything runs as built-in column functions.
 """
 
@@ -54,11 +54,15 @@ def _of_kind(kind: str, order: int, spans: Column) -> Column:
 
 
 def _copy_group(text: Column) -> Column:
-    """The smallest hash of three successive words, which copies of a text mostly share."""
+    """The smallest hash of three successive words, which copies of a text mostly share.
+
+    Short texts with a phrase in common may share it too and then count as
+    copies, so that a credential in them is rather found than left out.
+    """
     words = F.array(F.split(F.trim(text), r"\s+"))
     # As a lambda's variable, the words are split once and not for each of them.
     return F.transform(words, lambda w: F.array_min(F.transform(
-        w, lambda word, k: F.xxhash64(word, F.get(w, k + 1), F.get(w, k + 2)))))[0]
+        w, lambda word, k: F.when((k + 2 < F.size(w)) | (F.size(w) < 3), F.xxhash64(word, F.get(w, k + 1), F.get(w, k + 2))))))[0]
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 9,
@@ -72,8 +76,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``most_owners`` owners and more than ``most_repositories`` repositories have
     independently. Copies of one text count as one owner's. Both hold structs
     ``(start, order, kind, stop, value)`` in order of position, in code points,
-    with the end exclusive and the value hashed. A NULL text has none; a NULL
-    owner counts as one owner.
+    with the end exclusive and the value hashed; those of ``spans`` go on with
+    ``(owners, repositories, example)``. A NULL text has none; a NULL owner
+    counts as one owner.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(
@@ -87,23 +92,31 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "doc_id", F.xxhash64(text).alias("text_hash"), F.struct(F.col(owner)).alias("owner"),
         F.struct(F.col(repository)).alias("repository"),
         F.array_sort(base).alias("base"), _of_kind("opaque", 3, opaque).alias("opaque"), text.alias("text"),
-    ).withColumn("copies", F.when(F.size("opaque") > 0, _copy_group(F.col("text")))).drop("text"), "secrets")
+    ).withColumn("copies", F.when(F.size("base") + F.size("opaque") > 0, _copy_group(F.col("text")))).drop("text"), "secrets")
 
-    candidates = found.select("doc_id", "text_hash", "owner", "repository", "copies", F.explode("opaque.value").alias("value"))
-    examples = (
-        candidates.groupBy("value", "copies").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+    values = found.select("doc_id", "text_hash", "owner", "repository", "copies", F.explode(
+        F.array_distinct(F.concat("base.value", "opaque.value"))).alias("value"))
+    counts = (
+        values.groupBy("value", "copies").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
         .groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-        .where((F.col("owners") > most_owners) & (F.col("repositories") > most_repositories))
     )
-    live = (
-        candidates.join(examples, "value", "left_anti")
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("value").alias("live"))
+    known = (
+        values.join(counts, "value").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("value", F.struct("owners", "repositories")))).alias("known"))
     )
-    outside = F.filter("opaque", lambda s: F.array_contains("live", s["value"]) & ~F.exists(
-        "base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
-    spans = F.when(F.col("live").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside)))
+    outside = F.filter("opaque", lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
+
+    def with_counts(span: Column) -> Column:
+        count = F.col("known")[span["value"]]
+        return F.struct(
+            *(span[name].alias(name) for name in ("start", "order", "kind", "stop", "value")), count["owners"].alias("owners"),
+            count["repositories"].alias("repositories"),
+            ((count["owners"] > most_owners) & (count["repositories"] > most_repositories)).alias("example"))
+
+    spans = F.filter(F.transform(F.array_sort(F.concat("base", outside)), with_counts),
+                     lambda s: (s["kind"] != "opaque") | ~s["example"])
     return found.join(
-        live, found.doc_id.eqNullSafe(live["_doc"]) & (found.text_hash == live["_hash"]), "left",
+        known, found.doc_id.eqNullSafe(known["_doc"]) & (found.text_hash == known["_hash"]), "left",
     ).select("doc_id", "text_hash", "base", spans.alias("spans"))
 
 
