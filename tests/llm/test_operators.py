@@ -118,15 +118,18 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
 
 
 def test_packing_holds_every_character_once(spark):
-    texts = [None, "", "é" * 70, "abc" * 50, *["x" * k for k in range(1, 40)]]
+    texts = [None, "", "é" * 70, "abc" * 50, "🙂日本 ½" * 40, "one two  three\n" * 60, *["x" * k for k in range(1, 40)]]
     rows = pack_sequences(documents(spark, texts), (16, 32, 64)).orderBy("doc_id", "start").collect()
     joined, used = [""] * len(texts), {}
     for r in rows:
         joined[r.doc_id] += r.text
-        used.setdefault((r.sequence_id, r.capacity), []).append(r.n_chars)
+        used.setdefault((r.sequence_id, r.capacity), []).append(r.n_tokens)
     assert joined == [text or "" for text in texts]
     for (_, capacity), sizes in used.items():
         assert sum(sizes) <= capacity and (capacity == 16 or sum(sizes) > capacity // 2)
+    encoded = encode_texts(documents(spark, texts), RANKS).orderBy("doc_id").collect()
+    assert [sum(r.n_tokens for r in rows if r.doc_id == k) for k in range(len(texts))] == [len(r.ids) for r in encoded]
+    assert all(len(r.text) == r.n_chars for r in rows)
 
 
 def test_main_text_leaves_out_the_frame_of_a_page(spark):

@@ -209,12 +209,13 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(table: bytes) -> BytePairEncoder:
+def encoder_of(table: bytes) -> BytePairEncoder:
     """The encoder of a rank file's contents; a worker keeps it from task to task."""
     return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())})
 
 
-def _rank_file(df: DataFrame, path: str):
+def rank_file(df: DataFrame, path: str):
+    """The contents of a rank file on the driver, broadcast for ``encoder_of``."""
     with open(path, "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
 
@@ -225,10 +226,10 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     ``ranks`` is a file of base64 tokens and ranks on the driver. A NULL or
     empty text has no ids. Special tokens in a text are ordinary text.
     """
-    table = _rank_file(docs, ranks)
+    table = rank_file(docs, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(table.value)
+        encoder = encoder_of(table.value)
         for batch in batches:
             texts = [x or "" for x in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, texts)])
@@ -247,10 +248,10 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """``encoded(doc_id, ids)`` with the bytes that the ids stand for, as ``decoded``; NULL ids have none."""
-    table = _rank_file(encoded, ranks)
+    table = rank_file(encoded, ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(table.value)
+        encoder = encoder_of(table.value)
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)

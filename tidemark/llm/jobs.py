@@ -102,8 +102,8 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """All documents as training sequences of 2,048, 8,192 or 32,768 characters."""
-    return pack_sequences(_table(spark, base, "documents"))
+    """All documents as training sequences of 2,048, 8,192 or 32,768 tokens."""
+    return pack_sequences(_table(spark, base, "documents"), ranks=_tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

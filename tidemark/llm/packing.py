@@ -1,22 +1,29 @@
-"""Pack texts into training sequences of several permitted lengths.
+"""Pack texts into training sequences of several permitted lengths, counted in tokens.
 
 Best-fit decreasing with variable capacities: the longest text goes first, into
 the open sequence that it leaves the least room in. If it fits in none, a new
-one is opened in the size that costs least for each character it can be filled
+one is opened in the size that costs least for each token it can be filled
 with. When all is placed, each sequence shrinks to the smallest permitted
 length that holds it.
 """
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-SCHEMA = "sequence_id string, capacity long, slot int, doc_id long, start long, n_chars long, text string"
+from tidemark.llm.bpe import BytePairEncoder, encoder_of, rank_file
+
+SCHEMA = "sequence_id string, capacity long, slot int, doc_id long, start long, n_chars long, n_tokens long, text string"
+SLICE_CHARS = 1_000_000
+# A character of four bytes can take as many tokens.
+LEAST_CAPACITY = 4
 
 
 def sequence_cost(capacity: int) -> float:
@@ -24,20 +31,18 @@ def sequence_cost(capacity: int) -> float:
     return 256 + capacity * (1 + capacity / 65536)
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """Sequences as ``(capacity, [(item, start, length), ...])``.
+def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> list[tuple[int, list[int]]]:
+    """Sequences as ``(capacity, [item, ...])``; every item is in exactly one.
 
-    An item longer than the largest capacity is cut; every part of every item
-    is in exactly one sequence. Items of length 0 are placed like others.
+    No item may be longer than the largest capacity. Items of length 0 are
+    placed like others.
     """
     sizes = sorted(capacities)
-    parts = [(min(sizes[-1], n - start), item, start)
-             for item, n in enumerate(lengths) for start in range(0, max(n, 1), sizes[-1])]
-    parts.sort(key=lambda p: (-p[0], p[1], p[2]))
-    left = sum(p[0] for p in parts)
+    left = sum(lengths)
     room: list[tuple[int, int]] = []
-    contents: list[list[tuple[int, int, int]]] = []
-    for length, item, start in parts:
+    contents: list[list[int]] = []
+    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
+        length = lengths[item]
         k = bisect_left(room, (length, -1))
         if k < len(room):
             free, at = room.pop(k)
@@ -45,37 +50,81 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> list[tuple[in
             free = min((c for c in sizes if c >= length), key=lambda c: sequence_cost(c) / max(1, min(c, left)))
             at = len(contents)
             contents.append([])
-        contents[at].append((item, start, length))
+        contents[at].append(item)
         insort(room, (free - length, at))
         left -= length
-    used = (sum(n for *_, n in content) for content in contents)
+    used = (sum(lengths[item] for item in content) for content in contents)
     return [(next(c for c in sizes if c >= n), content) for n, content in zip(used, contents)]
 
 
-def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (2048, 8192, 32768)) -> DataFrame:
+def cut_text(text: str, widths: np.ndarray, most: int) -> list[tuple[int, int, int]]:
+    """Pieces of at most ``most`` tokens, as ``(start, characters, tokens)``.
+
+    ``widths`` are the bytes of each token. Cuts lie between tokens, and never
+    within a character that several tokens share.
+    """
+    begins = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+    ends = np.append(0, np.cumsum(widths))
+    places = np.flatnonzero(np.append(begins, True)[ends])
+    characters = np.append(0, np.cumsum(begins))[ends]
+    pieces, at = [], 0
+    while at < len(widths):
+        stop = int(places[np.searchsorted(places, at + most, side="right") - 1])
+        pieces.append((int(characters[at]), int(characters[stop] - characters[at]), stop - at))
+        at = stop
+    return pieces
+
+
+def _pieces(texts: list[str], encoder: BytePairEncoder, most: int) -> list[tuple[int, int, int, int]]:
+    """``(text, start, characters, tokens)`` for all texts, cut where they are too long."""
+    pieces, first = [], 0
+    ends = np.cumsum([0, *map(len, texts)])
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_CHARS, side="right")) - 1)
+        ids, counts = encoder.encode(texts[first:last])
+        at = 0
+        for item, n in enumerate(counts.tolist(), first):
+            if n <= most:
+                pieces.append((item, 0, len(texts[item]), n))
+            else:
+                widths = np.fromiter((len(encoder.tokens[k]) for k in ids[at: at + n].tolist()), np.int64, n)
+                pieces += [(item, *piece) for piece in cut_text(texts[item], widths, most)]
+            at += n
+        first = last
+    return pieces
+
+
+def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (2048, 8192, 32768), ranks: str | None = None) -> DataFrame:
     """One row for each piece of text: its sequence, its place there and where it comes from.
 
-    Lengths are code points. Each task packs the Arrow batches it reads, so
+    Capacities are tokens of the byte-level BPE in the file ``ranks``, by
+    default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``; ``start`` and
+    ``n_chars`` are code points. Each task packs the Arrow batches it reads, so
     nothing is shuffled and a task holds one batch. A document longer than the
-    largest capacity is cut into pieces; ``start`` orders them. A NULL or empty
-    text has one empty piece. ``sequence_id`` is unique within one run.
+    largest capacity is cut between tokens; ``start`` orders its pieces. A NULL
+    or empty text has one empty piece. ``sequence_id`` is unique within one run.
     """
     capacities = tuple(int(c) for c in capacities)
+    if max(capacities) < LEAST_CAPACITY:
+        raise ValueError(f"the largest capacity must be at least {LEAST_CAPACITY} tokens")
+    table = rank_file(docs, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        task, encoder = TaskContext.get().partitionId(), encoder_of(table.value)
         for k, batch in enumerate(batches):
             ids = batch.column(0).to_pylist()
             texts = [x or "" for x in batch.column(1).to_pylist()]
-            rows = [
-                (f"{task}-{k}-{n}", capacity, slot, ids[item], start, length, texts[item][start: start + length])
-                for n, (capacity, content) in enumerate(best_fit([len(x) for x in texts], capacities))
-                for slot, (item, start, length) in enumerate(content)
-            ]
+            pieces = _pieces(texts, encoder, max(capacities))
+            rows = []
+            for n, (capacity, content) in enumerate(best_fit([piece[3] for piece in pieces], capacities)):
+                for slot, piece in enumerate(content):
+                    item, start, length, tokens = pieces[piece]
+                    rows.append((f"{task}-{k}-{n}", capacity, slot, ids[item], start, length, tokens,
+                                 texts[item][start: start + length]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                    names=["sequence_id", "capacity", "slot", "doc_id", "start", "n_chars", "text"])
+                        pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()))],
+                    names=["sequence_id", "capacity", "slot", "doc_id", "start", "n_chars", "n_tokens", "text"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, SCHEMA)
