@@ -196,6 +196,16 @@ def test_models_hold_up_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_texts_of_one_shape_are_told_apart_by_their_words(spark):
+    # Made-up words, all of five small letters.
+    pick = random.Random(3)
+    words = ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(400)]
+    texts = [" ".join(pick.choices(words[:200] if k % 2 else words[200:], k=60)) for k in range(200)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id long, label int")
+    scores = [r.quality_score for r in score_quality(documents(spark, texts), labels).orderBy("doc_id").collect()]
+    assert [score > 0.5 for score in scores[100:]] == [k % 2 == 1 for k in range(100, 200)]
+
+
 def test_models_score_odd_texts_and_learn_nothing_from_nothing(spark):
     docs = documents(spark, [None, "", "123 !", "a" * 200_000])
     labels = spark.createDataFrame([], "doc_id long, label int")

@@ -1,8 +1,9 @@
 """Text quality by the votes of labelled neighbours in a latent space.
 
-A text's terms are its runs of three character forms (small letter, capital,
-digit, letter beyond ASCII, white space, or the sign itself) and the share of
-words that repeat the word before. Weighted by rarity and projected on the
+A text's terms are its words, hashed to a fixed number of places. Its shape adds
+runs of three character forms (small letter, capital, digit, letter beyond
+ASCII, white space, or the sign itself) and the share of words that repeat the
+word before. Weighted by rarity and projected on the
 leading directions of the labelled texts, documents become short vectors.
 Every document is compared with all labelled vectors, block by block, and its
 nearest ones vote with their similarity.
@@ -19,9 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidemark.llm.text import mix, utf8_slices, word_hashes, word_spans
+from tidemark.llm.text import SLICE_BYTES, mix, utf8_slices, word_hashes, word_spans
 
-TERMS = 1024
+WORDS = 3072
+SHAPES = 1024
+TERMS = WORDS + SHAPES
+# Rounds of the search for the leading directions, and how many more it follows.
+ROUNDS, SPARE = 6, 16
 DIRECTIONS = 48
 NEIGHBOURS = 15
 # Most labelled rows to learn from; the sample is fixed by a hash of the id.
@@ -38,19 +43,20 @@ def term_shares(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     Frequencies are damped by a square root, so that length does not matter. The
     last term is the share of repeated words. A text without characters is all 0.
     """
-    for first, data, offsets in utf8_slices(column):
+    for first, data, offsets in utf8_slices(column, SLICE_BYTES // 4):
         form = _FORM[data]
         runs = np.zeros(len(data), np.int64)
-        runs[:-2] = mix(form[:-2] << np.uint64(16) | form[1:-1] << np.uint64(8) | form[2:]) % np.uint64(TERMS - 1)
+        runs[:-2] = mix(form[:-2] << np.uint64(16) | form[1:-1] << np.uint64(8) | form[2:]) % np.uint64(SHAPES - 1)
         starts, ends, firsts = word_spans(data, offsets)
         words = word_hashes(data, starts, ends)
         again = np.append(0, np.cumsum(np.append(False, words[1:] == words[:-1])))
+        places = (words % np.uint64(WORDS)).astype(np.int64)
         out = np.zeros((len(offsets) - 1, TERMS), np.float32)
         for i, (lo, hi) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
             if hi > lo:
-                out[i, : TERMS - 1] = np.bincount(runs[lo: max(lo + 1, hi - 2)], minlength=TERMS - 1)
-                out[i] /= hi - lo
                 n = firsts[i + 1] - firsts[i]
+                out[i, :WORDS] = np.bincount(places[firsts[i]: firsts[i + 1]], minlength=WORDS) / max(n, 1)
+                out[i, WORDS:-1] = np.bincount(runs[lo: max(lo + 1, hi - 2)], minlength=SHAPES - 1) / (hi - lo)
                 out[i, -1] = (again[firsts[i + 1]] - again[min(firsts[i] + 1, firsts[i + 1])]) / max(n, 1)
         yield first, np.sqrt(out)
 
@@ -79,11 +85,19 @@ class QualityModel:
         return (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
 
 
+def leading_directions(rows: np.ndarray) -> np.ndarray:
+    """The ``DIRECTIONS`` leading right singular vectors of ``rows``, as columns, by subspace iteration."""
+    basis = np.random.default_rng(7).standard_normal((rows.shape[1], DIRECTIONS + SPARE)).astype(np.float32)
+    for _ in range(ROUNDS):
+        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
+    small = rows @ basis
+    return (basis @ np.linalg.eigh(small.T @ small)[1][:, : -DIRECTIONS - 1: -1]).astype(np.float32)
+
+
 def fit(shares: np.ndarray, labels: np.ndarray) -> QualityModel:
     """The model of labelled texts, given as rows of ``term_shares``."""
     weights = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + 1
-    values, vectors = np.linalg.eigh((shares * weights).T @ (shares * weights)) if len(shares) else (None, np.eye(TERMS))
-    model = QualityModel(weights, vectors[:, : -DIRECTIONS - 1: -1].astype(np.float32), np.zeros((0, DIRECTIONS)), np.zeros(0))
+    model = QualityModel(weights, leading_directions(shares * weights), np.zeros((0, DIRECTIONS)), np.zeros(0))
     model.vectors, model.labels = model.project(shares), labels.astype(np.float64)
     return model
 
