@@ -24,6 +24,7 @@ from tidemark.llm.ngram_join import near_duplicate_groups
 from tidemark.llm.packing import pack_sequences
 from tidemark.llm.quality import score_quality
 from tidemark.llm.secrets import find_secrets
+from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.vectors import usable_vectors
 
 
@@ -120,3 +121,9 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    counted = count_tokens(_table(spark, base, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
