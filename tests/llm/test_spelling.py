@@ -71,7 +71,6 @@ def test_variants_equal_a_plain_version(spark):
     assert spelling_variants(docs.limit(0)).count() == 0
 
 
-def test_long_texts_are_counted_whole(spark, monkeypatch):
-    monkeypatch.setattr("tidemark.llm.spelling.SLICE_CHARS", 10)
-    docs = spark.createDataFrame([("some letters, " * 50 + "t" * 100,)], "text string")
-    assert dict(map(tuple, count_words(docs, 5).collect())) == {"letters": 50, "t" * 100: 1}
+def test_long_texts_are_counted_whole(spark):
+    docs = spark.createDataFrame([("some letters, " * 100_000 + "t" * 100_000,)], "text string")
+    assert dict(map(tuple, count_words(docs, 5).collect())) == {"letters": 100_000, "t" * 100_000: 1}

@@ -10,11 +10,10 @@ word's begin or end. Only words that meet in this way are compared.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from math import inf
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.staging import stage
 
 LETTERS = "A-Za-zÀ-ÿ"
-SLICE_CHARS = 1 << 20
-MOST_COUNTED = 200_000
 PREFIX = 3
 # Letters at the far end of a word that make the index finer.
 EDGE = 3
@@ -33,36 +30,17 @@ LEAST_LENGTH = 5
 
 def count_words(docs: DataFrame, least_length: int) -> DataFrame:
     """``(word, n)``: how often each run of at least ``least_length`` letters occurs; A-Z count as a-z."""
-    word, gap = re.compile(f"[{LETTERS}]{{{least_length},}}"), re.compile(f"[^{LETTERS}]")
+    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{least_length},}}"), F.lit(0))
+    word = F.translate("run", ascii_uppercase, ascii_lowercase)
+    return docs.select(F.explode(runs).alias("run")).groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                # Bytes have only A-Z to lower.
-                text, start = (text.as_py() or "").encode().lower().decode(), 0
-                while start < len(text):
-                    end = gap.search(text, start + SLICE_CHARS)
-                    end = end.start() if end else len(text)
-                    counts.update(word.findall(text, start, end))
-                    start = end
-                if len(counts) > MOST_COUNTED:
-                    yield rows(counts)
-                    counts.clear()
-        yield rows(counts)
-
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def choose_pivots(costs: np.ndarray) -> tuple[int, int]:
+def choose_pivots(costs: Sequence[float]) -> tuple[int, int]:
     """Places of the two letter pairs that cost least together and don't overlap.
 
     Goes once over the places, with the best single pair that ends before each.
     """
-    single, best = 0, (np.inf, 0, 0)
+    single, best = 0, (inf, 0, 0)
     for place in range(2, len(costs)):
         if costs[place - 2] < costs[single]:
             single = place - 2
@@ -77,15 +55,15 @@ def index_keys(word: str, frequency: dict[str, int]) -> tuple[int, list[str], li
     either the word's last letters or all but these; likewise from the second
     pivot on. ``frequency`` has a different value for every letter pair.
     """
-    counts = np.array([frequency[word[i: i + 2]] for i in range(len(word) - 1)], float)
-    last = np.sort(counts)[PREFIX - 1]
-    first, second = choose_pivots(np.where(counts <= last, counts, np.inf))
+    counts = [frequency[word[i: i + 2]] for i in range(len(word) - 1)]
+    last = sorted(counts)[PREFIX - 1]
+    first, second = choose_pivots([n if n <= last else inf for n in counts])
     head, tail = word[:EDGE], word[-EDGE:]
     search = [f"{word[:first + 2]}-{tail}", f"{head}+{word[second:]}", f"{word[:-EDGE]}-", f"+{word[EDGE:]}"]
-    index = [key for i in np.flatnonzero(counts <= last).tolist() for key in (f"{word[:i + 2]}-{tail}", f"{head}+{word[i:]}")]
+    index = [key for i, n in enumerate(counts) if n <= last for key in (f"{word[:i + 2]}-{tail}", f"{head}+{word[i:]}")]
     for size in (EDGE - 1, EDGE, EDGE + 1):
         index += [f"{word[:-size]}-", f"+{word[size:]}"]
-    return int(last), search, index
+    return last, search, index
 
 
 def near_words(words: DataFrame) -> DataFrame:
