@@ -51,6 +51,22 @@ def test_landed_files_round_trip(spark):
     assert sorted(bodies_got) == sorted(bodies_want)
 
 
+def test_files_keep_digits_symbols_and_empty_answers(spark, tmp_path):
+    # Invented answers of a vendor.
+    record = '{"trading_symbol":"007","date":"2024-05-01","open":1,"high":1,"low":1,"close":1.50,"volume":%s}'
+    bodies = {("007", 1): "[" + record % "12345678901234.5678" + "]", ("^JKSE", 2): "", ("A+B", 3): "",
+              ("1E5", 4): "[" + record % 1 + "] trailing", ("^X", 5): "\n[" + record % 99999999999999 + ", " + record % 2 + "]\n"}
+    for (symbol, payload), body in bodies.items():
+        folder = tmp_path / "run_id=01" / f"requested_symbol={symbol.replace('^', '%5E')}"
+        folder.mkdir(parents=True)
+        (folder / f"{payload}.json").write_text(body)
+    rows = scan_landed_payloads(spark, str(tmp_path))
+    assert {(r["run_id"], r["requested_symbol"], r["payload_id"]) for r in rows.collect()} == {("01", *key) for key in bodies}
+    assert {r["payload_id"] for r in rows.where("record_pos is null").collect()} == {2, 3, 4}
+    volumes = {(r["payload_id"], r["record_pos"]): str(r["volume"]) for r in parse_price_feed(rows).collect()}
+    assert volumes == {(1, 0): "12345678901234.5678", (5, 0): "99999999999999.0000", (5, 1): "2.0000"}
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

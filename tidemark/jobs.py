@@ -375,6 +375,46 @@ def end_of_day_run(spark: SparkSession, base: str, location: str | None = None)
     return run_end_of_day(spark, _eod(spark, base), _warehouse(spark, base, location))
 
 
+def load_response_files(spark: SparkSession, base: str, price_path: str, symbol_path: str,
+                        location: str | None = None) -> DataFrame:
+    """Load the vendor's response files that the warehouse hasn't loaded yet; returns its ledger of price files."""
+    from tidemark.plans import response_files
+
+    wh = _warehouse(spark, base, location, ("asset_master", "market_bars"))
+    return response_files.load_response_files(Tables(spark, base), wh, price_path, symbol_path)
+
+
+def daily_warehouse_runs(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Load the landed window day by day on one warehouse; returns its state after each day."""
+    from tidemark.plans.daily import run_days
+
+    return run_days(Tables(spark, base), _warehouse(spark, base, location)).drop("loaded_until")
+
+
+def exception_history(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Load the landed window day by day; returns when each violation was first published or cleared."""
+    from tidemark.plans.daily import EVENTS, run_days
+    from tidemark.sources.warehouse import Log
+
+    wh = _warehouse(spark, base, location)
+    run_days(Tables(spark, base), wh, history=True)
+    return Log(wh, "violation_events", EVENTS).read()
+
+
+def withdraw_run(spark: SparkSession, base: str, run_id: str | None = None, location: str | None = None) -> DataFrame:
+    """Take one run, by default the last to start, back out of the loaded warehouse; returns the keys that change."""
+    from tidemark.plans import corrections
+
+    return corrections.withdraw_run(_eod(spark, base), _warehouse(spark, base, location), run_id)
+
+
+def retry_quarantined_loads(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Load payloads and audits that were refused for a symbol the dimension has by now; returns what that recovers."""
+    from tidemark.plans.corrections import retry_refused
+
+    return retry_refused(_eod(spark, base), _warehouse(spark, base, location))
+
+
 def open_warehouse(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Create the warehouse tables from the stored tables, register them, list them."""
     from tidemark.plans.writes import describe_warehouse

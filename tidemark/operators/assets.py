@@ -171,13 +171,18 @@ def compact_batches(parsed_symbols: DataFrame, watch_lists: DataFrame,
     return Batches(feed_rows, unusable_runs, list_rows, list_reason, rejected, applied)
 
 
-def known_since(stored_assets: DataFrame, applied_rows: DataFrame) -> DataFrame:
+def known_since(stored_assets: DataFrame, applied_rows: DataFrame, began: Column | None = None) -> DataFrame:
     """Per symbol, the earliest run start from which the dimension holds it.
 
-    Symbols already stored are known from the start of time. A fact of run R
-    may reference a symbol when ``known_since <= R.started_at``.
+    Symbols already stored are known from the start of time. If earlier loads
+    have filled the dimension, ``began`` is the start of their first run, and
+    what they created is known from then on. A fact of run R may reference a
+    symbol when ``known_since <= R.started_at``.
     """
-    stored = stored_assets.select(SYMBOL, F.lit(EARLIEST).cast("timestamp_ntz").alias("_t"))
+    since = F.lit(EARLIEST).cast("timestamp_ntz")
+    if began is not None:
+        since = F.when(F.col("created_at_timestamp") >= began, F.col("created_at_timestamp")).otherwise(since)
+    stored = stored_assets.select(SYMBOL, since.alias("_t"))
     loaded = applied_rows.select(SYMBOL, F.col("started_at").alias("_t"))
     return stored.unionByName(loaded).groupBy(SYMBOL).agg(F.min("_t").alias("known_since"))
 

@@ -50,6 +50,7 @@ def upsert(
     frozen: Sequence[str],
     updated: Sequence[str],
     incoming_order: Column,
+    stored_orders: tuple[Sequence[Column], Sequence[Column]] | None = None,
 ) -> DataFrame:
     """Apply ``incoming`` rows in ``incoming_order`` to ``stored`` as upserts.
 
@@ -58,17 +59,24 @@ def upsert(
     example ``created_at_timestamp`` set to the run's start). New keys take
     all values of their first incoming row, then the updated columns of the
     last; existing keys keep their frozen columns. Rows are never deleted.
+
+    Stored rows come before all incoming ones. If incoming rows can be late,
+    ``stored_orders`` gives the places, as the fields of ``incoming_order``, of the
+    rows that a stored row's frozen and updated columns once came from.
     """
     cols = list(keys) + list(frozen) + list(updated)
     right = incoming.select(*cols, incoming_order.alias(ORDER))
     fields = right.schema[ORDER].dataType.fields
-    stored_order = F.struct(
-        F.lit(0).alias(fields[0].name),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields[1:]],
+    if stored_orders is None:
+        stored_orders = ([F.lit(0), *[F.lit(None)] * (len(fields) - 1)],) * 2
+    first, last = (
+        F.struct(*[place.cast(f.dataType).alias(f.name) for place, f in zip(order, fields)])
+        for order in stored_orders
     )
-    left = stored.select(*cols, stored_order.alias(ORDER))
+    left = stored.select(*cols, first.alias("_first"), last.alias("_last"))
+    right = right.select(*cols, F.col(ORDER).alias("_first"), F.col(ORDER).alias("_last"))
     merged = left.unionByName(right).groupBy(*keys).agg(
-        F.min_by(F.struct(*frozen), F.col(ORDER)).alias("_f"),
-        F.max_by(F.struct(*updated), F.col(ORDER)).alias("_u"),
+        F.min_by(F.struct(*frozen), F.col("_first")).alias("_f"),
+        F.max_by(F.struct(*updated), F.col("_last")).alias("_u"),
     )
     return merged.select(*keys, "_f.*", "_u.*")

@@ -36,6 +36,18 @@ BAR_COLUMNS = ["trading_symbol", "trading_date", "open_price", "high_price", "lo
                "close_price", "volume"]
 
 
+def merge_months(stored: DataFrame, incoming: DataFrame, date: str, merge, all_touched: bool) -> DataFrame:
+    """Merge ``incoming`` into the months it falls in; the others pass through as they are.
+
+    With ``all_touched`` the caller has left out the other months already.
+    """
+    if all_touched:
+        return merge(stored)
+    untouched, touched = split_by_month(stored, incoming, date, date)
+    merged = merge(touched)
+    return untouched.select(*merged.columns).unionByName(merged)
+
+
 def split_by_month(stored: DataFrame, incoming: DataFrame, stored_date: str,
                    incoming_date: str) -> tuple[DataFrame, DataFrame]:
     """Split stored rows into months no incoming row falls in, and the rest.
@@ -59,11 +71,16 @@ class EndOfDay:
     cuts the lineage at a reliable copy: downstream plans stay small, the JSON
     is parsed once, and a lost executor re-reads the staged files instead of
     recomputing the whole feed pipeline.
+
+    With ``lasting=True`` the stored tables are what earlier loads have left, and
+    ``eod_runs`` still lists the runs of those. Late arrivals then get the place
+    that they would have had among the earlier ones.
     """
 
-    def __init__(self, tables: Tables, stage: bool = True, **given: DataFrame):
+    def __init__(self, tables: Tables, stage: bool = True, lasting: bool = False, **given: DataFrame):
         self.t = tables
         self.stage = stage
+        self.lasting = lasting
         self._folder = None
         # Intermediates supplied by the caller (a stream's landed state, say)
         # take the place of the derived ones.
@@ -104,10 +121,15 @@ class EndOfDay:
             self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.t.eod_runs
         )
 
+    @cached_property
+    def batch_runs(self) -> DataFrame:
+        """The runs whose dimension batch is to be applied."""
+        return self.t.eod_runs
+
     @cached_property
     def batches(self) -> asset_ops.Batches:
         b = asset_ops.compact_batches(
-            self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.t.eod_runs
+            self.parsed_symbols, self.t.watch_lists, self.t.fallback_names, self.batch_runs
         )
         b.feed_rows = self._keep("feed_rows", b.feed_rows)
         b.rejected = self._keep("rejected_asset_loads", b.rejected)
@@ -124,7 +146,8 @@ class EndOfDay:
 
     @cached_property
     def known(self) -> DataFrame:
-        return self._keep("known", asset_ops.known_since(self.t.asset_master, self.applied_asset_rows))
+        began = F.lit(self.runs.agg(F.min("started_at")).first()[0]).cast("timestamp_ntz") if self.lasting else None
+        return self._keep("known", asset_ops.known_since(self.t.asset_master, self.applied_asset_rows, began))
 
     def is_known(self) -> F.Column:
         """True when a row's run (``started_at``) may reference its symbol (``known_since``).
@@ -225,18 +248,19 @@ class EndOfDay:
             "landed_at", PAYLOAD, "record_pos",
         )
 
-    def loaded_bars(self, stored: DataFrame | None = None) -> DataFrame:
+    def loaded_bars(self, stored: DataFrame | None = None, all_touched: bool = False) -> DataFrame:
         """The bar table after every accepted record, in landing order.
 
         Only months holding an incoming bar can change: the other months pass
         through without a shuffle, and only the touched months are merged.
         """
-        stored = self.t.market_bars if stored is None else stored
         incoming = self.incoming_bars()
-        untouched, touched = split_by_month(stored, incoming, "trading_date", "trading_date")
-        merged = upsert(touched, incoming, BARS_SPEC.keys, BARS_SPEC.frozen,
-                        BARS_SPEC.updated, self.bar_order).select(*BARS_SPEC.columns)
-        return untouched.select(*BARS_SPEC.columns).unionByName(merged)
+
+        def merge(touched: DataFrame) -> DataFrame:
+            return upsert(touched, incoming, BARS_SPEC.keys, BARS_SPEC.frozen,
+                          BARS_SPEC.updated, self.bar_order).select(*BARS_SPEC.columns)
+
+        return merge_months(self.t.market_bars if stored is None else stored, incoming, "trading_date", merge, all_touched)
 
     @cached_property
     def payload_status(self) -> DataFrame:
@@ -300,9 +324,8 @@ class EndOfDay:
     def applied_audits(self) -> DataFrame:
         return self.audit_batch.where(F.col("_known"))
 
-    def loaded_audits(self, stored: DataFrame | None = None) -> DataFrame:
+    def loaded_audits(self, stored: DataFrame | None = None, all_touched: bool = False) -> DataFrame:
         """The audit table after every run's applied audits, in run order."""
-        stored = self.t.governance_audits if stored is None else stored
         incoming = self.applied_audits.select(
             *AUDITS_SPEC.keys, "internal_score", "environmental_score", "social_score",
             "governance_score", "operational_risk_tier",
@@ -310,10 +333,29 @@ class EndOfDay:
             F.col(RUN).alias("pipeline_run_id"), "started_at", RUN,
         )
         order = order_struct("started_at", RUN)
-        untouched, touched = split_by_month(stored, incoming, "audit_date", "audit_date")
-        merged = upsert(touched, incoming, AUDITS_SPEC.keys, AUDITS_SPEC.frozen,
-                        AUDITS_SPEC.updated, order).select(*AUDITS_SPEC.columns)
-        return untouched.select(*AUDITS_SPEC.columns).unionByName(merged)
+
+        def merge(touched: DataFrame) -> DataFrame:
+            origins = None
+            if self.lasting:
+                touched, origins = self._audit_origins(touched)
+            return upsert(touched, incoming, AUDITS_SPEC.keys, AUDITS_SPEC.frozen,
+                          AUDITS_SPEC.updated, order, origins).select(*AUDITS_SPEC.columns)
+
+        return merge_months(self.t.governance_audits if stored is None else stored, incoming, "audit_date", merge, all_touched)
+
+    def _audit_origins(self, stored: DataFrame) -> tuple[DataFrame, tuple[list[F.Column], list[F.Column]]]:
+        """Stored audits with the runs that created them and restated them last, as merge orders.
+
+        Either may have started after the run of an audit that comes late.
+        """
+        last = self.runs.select(F.col(RUN).alias("pipeline_run_id"), F.col("started_at").alias("_last"))
+        first = self.runs.select(F.col("started_at").alias("created_at_timestamp"), F.col("started_at").alias("_first")).distinct()
+        found = stored.join(last, "pipeline_run_id", "left").join(first, "created_at_timestamp", "left")
+
+        def place(column: str, run: F.Column) -> list[F.Column]:
+            return [F.when(F.col(column).isNull(), 0).otherwise(1), F.col(column), run]
+
+        return found, (place("_first", F.lit("")), place("_last", F.col("pipeline_run_id")))
 
     # ---------------------------------------------------------- summaries
     def load_summary(self) -> DataFrame:

@@ -32,7 +32,7 @@ class AfterLoad:
         months = months_of(incoming, date)
         if not months:
             return stored
-        changed = self.eod._keep(f"loaded_{name}", merge(stored.where(in_months(date, months))))
+        changed = self.eod._keep(f"loaded_{name}", merge(stored.where(in_months(date, months)), all_touched=True))
         return changed.unionByName(stored.where(~in_months(date, months)))
 
     @cached_property

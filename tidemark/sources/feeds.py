@@ -13,6 +13,8 @@ double; ``json_object_keys`` tells an absent field from a JSON null.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,73 +176,72 @@ def unusable_payloads(price_feed: DataFrame, symbol_feed: DataFrame) -> DataFram
     )
 
 
-def scan_landed_payloads(spark: SparkSession, path: str, price: bool = True) -> DataFrame:
-    """Read landed payload files (one vendor response per file) into feed rows.
-
-    Files are laid out as ``<path>/run_id=<id>/[requested_symbol=<sym>/]<payload_id>.json``.
-    Each file is read whole with the ``binaryFile`` source, which yields one
-    row per file even for a zero-byte response (a response fits one task); its
-    array elements are
-    numbered with ``posexplode`` and re-serialised as JSON text; a body that is
-    not a non-empty array becomes one row with a NULL position and the whole
-    body, exactly as in the landed tables. ``landed_at`` is the file's
-    modification time.
+FILE_SCHEMA = ("path string, modificationTime timestamp, length long, content binary, "
+               "run_id string, requested_symbol string")
+
+
+def response_files(spark: SparkSession, path: str, price: bool = True) -> DataFrame:
+    """Vendor responses as they lie on disk: ``(payload_id, run_id, requested_symbol, landed_at, body)``.
+
+    Files lie in ``<path>/run_id=<id>/[requested_symbol=<symbol>/]``, as
+    ``<payload_id>.json`` or in a folder ``payload_id=<id>``. ``landed_at`` is the
+    file's modification time in UTC, unless a folder ``landed_at=<microseconds since
+    1970>`` gives it. Symbol lists have no ``requested_symbol``. Files are only
+    opened if ``body`` is used, and filters on ``run_id`` skip whole folders.
     """
-    raw = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
-        .load(path)
-        .select(
-            F.decode(F.col("content"), "UTF-8").alias("body"),
-            F.col("path").alias("_file"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            "run_id",
-            *(["requested_symbol"] if price else []),
-        )
-    )
+    schema = FILE_SCHEMA if price else FILE_SCHEMA.rpartition(",")[0]
+    raw = spark.read.format("binaryFile").schema(schema).option("pathGlobFilter", "*.{json,txt}").load(path).select(
+        "path", "run_id", *(["requested_symbol"] if price else []), "modificationTime",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
     empty = _zero_byte_responses(spark, path, price)
     if empty is not None:
         raw = raw.unionByName(empty)
-    items = F.from_json(F.col("body"), "array<string>")
-    with_items = raw.withColumn("_items", items).withColumn(
-        "payload_id",
-        F.regexp_extract(F.col("_file"), r"([0-9]+)\.json$", 1).cast("long"),
-    )
-    usable = F.coalesce(F.size(F.col("_items")) > 0, F.lit(False))
-    lineage = ["payload_id", "run_id"] + (["requested_symbol"] if price else []) + ["landed_at"]
-    exploded = with_items.where(usable).select(
-        *lineage, F.posexplode("_items").alias("record_pos", "record")
-    )
-    whole = with_items.where(~usable).select(
-        *lineage, F.lit(None).cast("int").alias("record_pos"), F.col("body").alias("record")
-    )
-    return exploded.unionByName(whole)
+    landed = F.regexp_extract("path", r"/landed_at=([0-9]+)/", 1).try_cast("long")
+    return raw.select(
+        F.regexp_extract("path", r"(?:/payload_id=([0-9]+)/[^/]*|/([0-9]+)\.json)$", 0).alias("_id"),
+        "run_id", *(["requested_symbol"] if price else []),
+        F.convert_timezone(None, F.lit("UTC"), F.coalesce(F.timestamp_micros(landed), "modificationTime").cast("timestamp_ntz")).alias("landed_at"),
+        "body",
+    ).withColumn("payload_id", F.regexp_extract("_id", "[0-9]+", 0).cast("long")).drop("_id")
+
+
+def split_responses(files: DataFrame) -> DataFrame:
+    """Feed rows of response files: one for each element of a non-empty JSON array.
+
+    Elements are read as variants, which keep every digit of a number. Any
+    other body becomes one row with a NULL position and the whole body.
+    """
+    items = F.when(_is_one_value(F.col("body")), F.from_json("body", "array<variant>"))
+    lineage = [c for c in files.columns if c != "body"]
+    rows = files.withColumn("_items", F.transform(items, lambda item: F.to_json(item)))
+    usable = F.coalesce(F.size("_items") > 0, F.lit(False))
+    return rows.where(usable).select(*lineage, F.posexplode("_items").alias("record_pos", "record")).unionByName(
+        rows.where(~usable).select(*lineage, F.lit(None).cast("int").alias("record_pos"), F.col("body").alias("record")))
+
+
+def scan_landed_payloads(spark: SparkSession, path: str, price: bool = True) -> DataFrame:
+    """Landed payload files as feed rows, exactly as in the landed tables."""
+    return split_responses(response_files(spark, path, price))
 
 
 def _zero_byte_responses(spark: SparkSession, path: str, price: bool) -> DataFrame | None:
     """Rows for zero-byte payload files, which Spark's file sources skip.
 
-    Lists file metadata (name, size, modification time) with the Hadoop
-    FileSystem API, as Spark's own file index does; no file is read.
+    Lists names, sizes and modification times with the Hadoop FileSystem API, as
+    Spark's own file index does; no file is read.
     """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().toString()
-        if status.getLen() == 0 and name.endswith(".json"):
-            found.append((name, status.getModificationTime()))
+    files = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "run_id=*", *(["requested_symbol=*"] if price else []), "*.json"))
+    fs = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(status.getPath().toString(), status.getModificationTime()) for status in fs.globStatus(files) or [] if status.getLen() == 0]
     if not found:
         return None
-    listed = spark.createDataFrame(found, "_file string, _mtime long")
-    out = listed.select(
-        F.lit("").alias("body"),
-        "_file",
-        F.timestamp_millis("_mtime").cast("timestamp_ntz").alias("landed_at"),
-        F.regexp_extract("_file", r"/run_id=([^/]*)/", 1).alias("run_id"),
-        *([F.regexp_extract("_file", r"/requested_symbol=([^/]*)/", 1).alias("requested_symbol")]
-          if price else []),
-    )
-    return out
+
+    def folder(name: str) -> Column:
+        # Folder names are escaped like the parts of an address, but for "+".
+        text = F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))).alias(name)
+
+    return spark.createDataFrame(found, "path string, _mtime long").select(
+        "path", folder("run_id"), *([folder("requested_symbol")] if price else []),
+        F.timestamp_millis("_mtime").alias("modificationTime"), F.lit("").alias("body"))

@@ -42,3 +42,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
+
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables, with ``frames`` in place of those of that name."""
+        other = Tables(self.spark, self.base)
+        other._cache = self._cache | frames
+        return other

@@ -67,12 +67,12 @@ class VersionedTable:
         try:
             rows = self.spark.read.schema(VERSION).option("recursiveFileLookup", "true").parquet(
                 os.path.join(self.path, "_versions"))
-            last = rows.agg(F.max("version")).first()[0]
         except AnalysisException:
-            last = None
-        if last is None:
             return -1, {}
-        return last, {r.month: r.path for r in rows.where(F.col("version") == last).collect()}
+        latest = rows.groupBy("version").agg(F.collect_list(F.struct("month", "path")).alias("parts"))
+        for row in latest.orderBy(F.desc("version")).limit(1).collect():
+            return row["version"], {part["month"]: part["path"] for part in row["parts"]}
+        return -1, {}
 
     def exists(self) -> bool:
         return self._parts()[0] >= 0
@@ -186,6 +186,29 @@ class Warehouse:
         self._register(name)
 
 
+class Log:
+    """Rows that are only ever added, kept beside a warehouse's tables."""
+
+    def __init__(self, wh: Warehouse, name: str, schema: str):
+        self.spark, self.schema = wh.spark, schema
+        self.path = os.path.join(wh.location, "_logs", name)
+
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(", ")]
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows and return all, those of before included."""
+        rows.write.mode("append").parquet(self.path)
+        return self.read()
+
+
 def open_warehouse(spark: SparkSession, location: str, seed: dict[str, DataFrame | str] | None = None,
                    database: str | None = None, names: tuple[str, ...] = tuple(WAREHOUSE_SPECS)) -> Warehouse:
     """Create the tables at ``location`` if absent and register them."""
