@@ -1,5 +1,8 @@
 """Post-load outputs against brute-force versions over every key."""
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +11,11 @@ from tests.conftest import data_dir
 from tidemark import jobs
 from tidemark.plans import report
 from tidemark.plans.loads import EndOfDay
-from tidemark.plans.post_load import AfterLoad
+from tidemark.plans.post_load import AfterLoad, frame_fingerprint
+from tidemark.plans.writes import refresh_extract
+from tidemark.schemas import REPORT_SPEC
 from tidemark.sources.tables import Tables
+from tidemark.sources.warehouse import VersionedTable, months_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -37,8 +43,6 @@ def test_report_delta_equals_full_comparison(after):
 
 
 def test_refreshed_extract_equals_new_report(spark, after):
-    from tidemark.plans.writes import refresh_extract
-
     got = refresh_extract(spark, after)
     want = after.new_report()
     assert not compare(got.collect(), want.collect(), got.columns)
@@ -97,3 +101,39 @@ def test_approximate_symbol_counts_are_close(after):
     got = {r.run_date: r.approx_symbols for r in after.approx_distinct_symbols_loaded().collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[d] - len(exact[d])) <= max(1, 0.05 * len(exact[d])) for d in exact)
+
+
+def test_an_extract_that_exists_only_gets_its_changed_months(spark, tmp_path):
+    # Only the last run's payloads, so that most months keep their rows.
+    t = Tables(spark, data_dir("sf0.001"))
+    last = t.eod_runs.orderBy("started_at").tail(1)[0]["run_id"]
+    t = t.replaced(price_feed=t.price_feed.where(F.col("run_id") == last), fallback_names=t.fallback_names.limit(0),
+                   symbol_feed=t.symbol_feed.limit(0))
+    after, extract = AfterLoad(EndOfDay(t)), VersionedTable(spark, str(tmp_path / "extract"), REPORT_SPEC)
+    extract.adopt(after.old_report())
+    base = extract._parts()[1][None]
+    refreshed = refresh_extract(spark, after, extract.path)
+    assert sorted(map(tuple, refreshed.collect()), key=repr) == sorted(map(tuple, after.new_report().collect()), key=repr)
+    parts = extract._parts()[1]
+    changed = months_of(after.report_delta(), "trading_date")
+    assert parts.pop(None) == base and sorted(parts) == changed
+    assert len(changed) < after.new_report().select(F.trunc("trading_date", "month")).distinct().count() / 2
+
+
+def test_fingerprints_are_equal_exactly_when_frames_are(spark):
+    # Two made-up histories with few different closes; the second also has some earlier and changed days.
+    pick, start = random.Random(4), dt.date(2020, 1, 1)
+    closes = [pick.choice([None, 0, 1, 2]) for _ in range(400)]
+    changed = [pick.choice([None, 0, 1, 2]) if k % 90 == 70 else c for k, c in enumerate(closes)]
+    histories = {"old": dict(enumerate(closes)), "new": dict(enumerate(changed)) | {k: 1 for k in range(-50, 0)}}
+    rows = [(name, "A", start + dt.timedelta(days=k), c) for name, history in histories.items() for k, c in history.items()]
+    table = spark.createDataFrame(rows, "history string, trading_symbol string, trading_date date, close_price int")
+    prints = {name: {r[0]: r[1] for r in table.where(F.col("history") == name).select("trading_date", frame_fingerprint("close_price", 30)).collect()}
+              for name in histories}
+    same = 0
+    for k in range(400):
+        frames = [[history[i] for i in range(k - 29, k + 1) if i in history] for history in histories.values()]
+        day = start + dt.timedelta(days=k)
+        assert (prints["old"][day] == prints["new"][day]) is (frames[0] == frames[1])
+        same += frames[0] == frames[1]
+    assert 100 < same < 390

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -69,7 +70,7 @@ def test_effects_follow_the_order_of_landing(spark):
     # Made-up closes of one symbol in five payloads; the fourth holds the day twice.
     records = [(1, 0, 0, 10), (2, 0, 1, 10), (3, 0, 2, None), (4, 0, 3, 11), (4, 1, 3, None), (5, 0, 3, 12)]
     accepted = spark.createDataFrame(
-        [(payload, pos, hour + dt.timedelta(hours=h), "A", day, close, 1) for payload, pos, h, close in records],
+        [(payload, pos, hour + dt.timedelta(hours=h), "A", day, close and Decimal(close), Decimal(1)) for payload, pos, h, close in records],
         "payload_id long, record_pos int, landed_at timestamp_ntz, trading_symbol string, trading_date date, close_price decimal(12,4), volume decimal(18,4)")
 
     def effects(stored):

@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 from tidemark import jobs
 from tidemark.plans.loads import EndOfDay
 from tidemark.plans.writes import run_end_of_day
-from tidemark.schemas import WAREHOUSE_SPECS
+from tidemark.schemas import REPORT_SPEC, WAREHOUSE_SPECS
 from tidemark.sources.tables import Tables
 from tidemark.sources.warehouse import VersionedTable, Warehouse, open_warehouse
 
@@ -29,12 +29,15 @@ def test_rerun_on_reopened_warehouse_changes_nothing(spark, tmp_path):
     run_end_of_day(spark, EndOfDay(Tables(spark, base)), wh)
     first = snapshot(wh)
     assert first != before
+    extract = VersionedTable(spark, f"{location}/_extracts/exception_report", REPORT_SPEC)
+    written = extract._parts()
     assert len(first["market_bars"]) >= len(before["market_bars"])
 
     again = Warehouse(spark.newSession(), location).open()
     assert snapshot(again) == first
     run_end_of_day(again.spark, EndOfDay(Tables(again.spark, base)), again)
     assert snapshot(again) == first
+    assert extract._parts() == written, "an extract without changed rows isn't written again"
 
 
 def bar(symbol, day, close="1.0000", run="r0"):

@@ -510,11 +510,11 @@ def report_delta(spark: SparkSession, base: str) -> DataFrame:
     return _after(spark, base).report_delta()
 
 
-def refresh_report_extract(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh a stored report extract, rewriting only the months with changed keys."""
+def refresh_report_extract(spark: SparkSession, base: str, extract: str | None = None) -> DataFrame:
+    """Refresh the report extract at ``extract``, by default a new one, rewriting only the months with changed keys."""
     from tidemark.plans.writes import refresh_extract
 
-    return refresh_extract(spark, _after(spark, base))
+    return refresh_extract(spark, _after(spark, base), extract)
 
 
 def desk_exception_report(spark: SparkSession, base: str) -> DataFrame:

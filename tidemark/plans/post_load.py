@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.window import rolling_close_stats
@@ -19,12 +19,41 @@ RUN = "run_id"
 KEY = [SYMBOL, DATE]
 
 
+def frame_fingerprint(column: str, rows: int) -> Column:
+    """A 128-bit fingerprint of the ordered values in each row's trailing frame, NULLs included.
+
+    Every value's hash is turned by its row number and all are combined by XOR;
+    turning the result back by the last row's number leaves only places within
+    the frame. So frames are compared without carrying their values. Two frames
+    that differ have the same fingerprint with a chance of about 1 in 2^128.
+    """
+    symbol = Window.partitionBy(SYMBOL).orderBy(DATE)
+    number = F.row_number().over(symbol) % 64
+
+    def turned(value: Column, by: Column) -> Column:
+        left, right = (F.call_function(name, value, places) for name, places in (("shiftleft", by), ("shiftrightunsigned", 64 - by)))
+        return left.bitwiseOR(right)
+
+    def half(salt: int) -> Column:
+        value = turned(F.xxhash64(F.lit(salt), F.col(column).isNull(), column), number)
+        return turned(F.bit_xor(value).over(symbol.rowsBetween(1 - rows, 0)), (64 - number) % 64)
+
+    return F.struct(half(1), half(2), F.count(F.lit(1)).over(symbol.rowsBetween(1 - rows, 0)))
+
+
 class AfterLoad:
-    """Stored tables, loaded tables and the reports on both."""
+    """Stored tables, loaded tables and the reports on both.
 
-    def __init__(self, eod: EndOfDay):
+    A caller that has written the loads gives the warehouse's tables ``before``
+    and ``after`` them; otherwise they follow from the tables of ``eod``.
+    """
+
+    def __init__(self, eod: EndOfDay, before: dict[str, DataFrame] | None = None,
+                 after: dict[str, DataFrame] | None = None):
         self.eod = eod
-        self.t = eod.t
+        self.t = eod.t.replaced(**before) if before else eod.t
+        if after:
+            self.bars, self.assets, self.audits = (after[name] for name in ("market_bars", "asset_master", "governance_audits"))
 
     def _merged(self, name: str, stored: DataFrame, incoming: DataFrame, merge) -> DataFrame:
         """A loaded fact table: the months that incoming rows touch, merged and staged, and the stored rest."""
@@ -52,6 +81,9 @@ class AfterLoad:
         """The loaded bars, dimension and audits."""
         return self.bars, self.assets, self.audits
 
+    def old_report(self) -> DataFrame:
+        return report.exception_report(self.t.market_bars, self.t.asset_master, self.t.governance_audits)
+
     def new_report(self) -> DataFrame:
         bars, assets, audits = self.new_tables()
         return report.exception_report(bars, assets, audits)
@@ -106,7 +138,7 @@ class AfterLoad:
         )
 
     def _framed_report(self, bars, assets, audits, starts: DataFrame) -> DataFrame:
-        """Report rows dated on or after each symbol's start, with each frame's closes.
+        """Report rows dated on or after each symbol's start, with a fingerprint of each frame's closes.
 
         Only the rows from the start on, plus the 29 rows before it (a
         per-symbol top-k), enter the window, so the work follows the changed
@@ -123,8 +155,7 @@ class AfterLoad:
         )
         rows = after.unionByName(lead_in)
         stats = rolling_close_stats(rows, 30)
-        w = Window.partitionBy(SYMBOL).orderBy(DATE).rowsBetween(-29, 0)
-        stats = stats.withColumn("_frame", F.collect_list(F.struct("close_price")).over(w))
+        stats = stats.withColumn("_frame", frame_fingerprint("close_price", 30))
         stats = stats.where(F.col(DATE) >= F.col("_start"))
         return report.join_report(stats, assets, audits, extra=("_frame",)).select(
             *REPORT_COLUMNS, "_frame"
@@ -134,8 +165,8 @@ class AfterLoad:
         """Keys added, removed or changed between the stored and the loaded report.
 
         Only keys on or after each symbol's change start are compared (see
-        ``change_starts``); the frame comparison uses each row's ordered list
-        of 30 closes, NULLs equal to NULLs.
+        ``change_starts``); the frame comparison uses a fingerprint of each row's
+        ordered list of 30 closes, NULLs equal to NULLs.
         """
         starts = self.change_starts()
         old = self._framed_report(self.t.market_bars, self.t.asset_master,
