@@ -142,6 +142,25 @@ def test_main_text_leaves_out_the_frame_of_a_page(spark):
         "", "", "A & B\n\nFirst part here\n\nEnd.", f"A & B\n\nFirst part here\n\nEnd.\n\n{long.strip()}"]
 
 
+@pytest.mark.parametrize("inner, kept, lost", [
+    ('<h2 id="search">Search engines</h2>', "Search engines", None),
+    ('<section class="market-share"><p>Shares rose</p></section>', "Shares rose", None),
+    ('<p>Take <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x plus one</annotation></math> of it</p>', "Take x+1 of it", "plus"),
+    ('<p class="ad">Buy now<p>The rest</p>', "The rest", "Buy"),
+    ('<p class="ad">Buy <b>now</b><img src="a.png"><div>The rest</div>', "The rest", "now"),
+    ('<ul><li class="share">Tell all<ul><li>inner</ul><li>Third</ul>', "Third", "inner"),
+    ('<table><tr><td>A<td class="ad">Buy<tr><td>Last cell</table>', "Last cell", "Buy"),
+    ('<dl><dt>Term<dd class="ad">Buy</dl>', "Term", "Buy"),
+    ('<div class="reader-comments"><p>I agree</p></div>', "", "agree"),
+])
+def test_names_and_missing_end_tags_cost_no_article_text(inner, kept, lost):
+    """Made-up parts between two paragraphs of an article."""
+    story = "This made-up sentence stands for the story of the page. " * 3
+    text = main_text(f"<article><p>{story}</p>{inner}<p>{story}</p></article>")
+    assert text.count(story.strip()) == 2 and kept in text
+    assert lost is None or lost not in text
+
+
 def test_a_story_beside_teaser_articles_is_the_main_text():
     story = [f"Paragraph {k} of the story goes on for quite a while, as those of stories do. " * 4 for k in range(5)]
     body = "".join(f"<p>{text}</p>" for text in story)

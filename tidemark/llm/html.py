@@ -23,13 +23,14 @@ SURGE = 80
 # A part of the page counts if its fullest window has this share of the page's fullest.
 LEAST_MARKED, LEAST_OTHER = 1 / 4, 1 / 2
 
-_RAW = "script|style|noscript|template|textarea|iframe|svg|title|select|object|canvas|math"
+_RAW = "script|style|noscript|template|textarea|iframe|svg|title|select|object|canvas|annotation"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-z/!?][^>]*(?:>|\Z)",
     re.S | re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                    "strike strong sub sup time tt u var wbr".split())
+                    "strike strong sub sup time tt u var wbr "
+                    "math semantics mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav aside footer form button dialog menu".split())
 _BODY = frozenset(("article", "main"))
@@ -37,16 +38,35 @@ _BODY = frozenset(("article", "main"))
 Part = tuple[bool, int]
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
-# Words in a class, id or role that mark what is not the article.
+# Names, of a class, id or role, that mark what is not the article. Those of the
+# first list also do so behind another word, as in "reader-comments"; those of
+# the second only alone or in front, so that "market-share" is part of a text.
 _OTHER = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|disqus|gdpr|login|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|"
-    r"recommended|related|replies|reply|respond|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|"
-    r"subscribe|toolbar|widget)(?![a-z])", re.I)
+    r"(?<![a-z])(?:(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|"
+    r"cookies?|disqus|gdpr|login|nav|navbar|navigation|newsletter|pagination|popup|sidebar|signup|toolbar|widget)(?![a-z])|"
+    r"(?<![a-z][-_])(?:consent|menu|modal|notices?|promo|promoted|recommended|related|replies|reply|respond|search|share|"
+    r"sharing|skip|social|sponsor|sponsored|subscribe)(?![a-z]))", re.I)
+# The id of a heading is made from its text.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that need no end tag: what begins next to them ends them, and so does the end of what holds them.
+_ROWS = frozenset("tr tbody thead tfoot".split())
+_NEXT = {"li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
+         "tr": _ROWS, "td": _ROWS | {"td", "th"}, "th": _ROWS | {"td", "th"}}
+_HOLDERS = frozenset("ul ol dl table".split())
 # These mark the page's own head and foot, but may also name parts of an article.
 _FRAME = re.compile(r"(?<![a-z])(?:header|footer|masthead|copyright)(?![a-z])", re.I)
 
 
+def _ends(skipped: str, tag: str, close: str, held: int) -> bool:
+    """Whether ``tag`` ends the element ``skipped`` in place of its end tag.
+
+    ``held`` counts the lists and tables that are open inside the element.
+    """
+    if skipped == "p":
+        return tag != "p" and tag not in _INLINE and (tag == "hr" or tag not in _VOID) or tag == "p" and not close
+    return skipped in _NEXT and not held and (tag in _HOLDERS | _ROWS if close else tag in _NEXT[skipped]) and not (close and tag == skipped)
+
+
 def _lines(html: str) -> list[tuple[str, int, Part]]:
     """Each block's text, its size and the part of the page it is in.
 
@@ -56,7 +76,7 @@ def _lines(html: str) -> list[tuple[str, int, Part]]:
     lines: list[tuple[str, int, Part]] = []
     parts: list[str] = []
     within = dict.fromkeys(_BODY, 0)
-    linked = inside = links = depth = at = articles = 0
+    linked = inside = links = depth = held = at = articles = 0
     skipped = ""
 
     def end_line() -> None:
@@ -75,7 +95,10 @@ def _lines(html: str) -> list[tuple[str, int, Part]]:
             parts.append(text)
             linked += len(text) if links else 0
         tag, close = (match["tag"] or "").lower(), match["close"]
-        if skipped:
+        if skipped and tag and _ends(skipped, tag, close, held):
+            skipped = ""
+        elif skipped:
+            held += (-1 if close else 1) * (tag in _HOLDERS)
             if tag == skipped:
                 depth += -1 if close else 1
                 skipped = skipped if depth else ""
@@ -97,11 +120,11 @@ def _lines(html: str) -> list[tuple[str, int, Part]]:
         if close:
             continue
         attributes = match["attributes"]
-        names = " ".join(_NAMES.findall(attributes)) if attributes else ""
+        names = " ".join(_NAMES.findall(attributes)) if attributes and tag not in _HEADINGS else ""
         other = names and tag not in ("html", "body") and (_OTHER.search(names) or not inside and _FRAME.search(names))
         if tag in _ASIDE or tag == "header" and not inside or other or attributes and _HIDDEN.search(attributes):
             end_line()
-            skipped, depth = tag, 1
+            skipped, depth, held = tag, 1, 0
             if not inside:
                 lines.append(("", 0, (False, 0)))
         elif tag in _BODY:
