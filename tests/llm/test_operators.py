@@ -229,6 +229,9 @@ def test_models_score_odd_texts_and_learn_nothing_from_nothing(spark):
     docs = documents(spark, [None, "", "123 !", "a" * 200_000])
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert [r.quality_score for r in score_quality(docs, labels).collect()] == [0.5] * 4
+    marked = documents(spark, [None, "", *[f"some words {k}" for k in range(8)]])
+    labels = spark.createDataFrame([(k, int(k > 3)) for k in range(2, 10)], "doc_id long, label int")
+    assert [r.quality_score for r in score_quality(marked, labels).orderBy("doc_id").collect()][:2] == [0.75] * 2
     found = identify_language(docs, docs, PIECES).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["und", "und", "und", "en"]
     assert {r.lang_pred for r in identify_language(docs, docs.limit(0), PIECES).collect()} == {"und"}

@@ -11,7 +11,7 @@ nearest ones vote with their similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidemark.llm.staging import stage
 from tidemark.llm.text import SLICE_BYTES, mix, utf8_slices, word_hashes, word_spans
 
 WORDS = 3072
@@ -31,6 +32,8 @@ DIRECTIONS = 48
 NEIGHBOURS = 15
 # Most labelled rows to learn from; the sample is fixed by a hash of the id.
 LEARN_ROWS = 6000
+# Parts that the learning texts' terms are dealt to.
+TERM_PARTS = 8
 
 _FORM = np.arange(256, dtype=np.uint64)
 _FORM[0x61:0x7B], _FORM[0x41:0x5B], _FORM[0x30:0x3A], _FORM[0x80:] = 0x61, 0x41, 0x30, 0x80
@@ -70,43 +73,75 @@ class QualityModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def project(self, shares: np.ndarray) -> np.ndarray:
-        vectors = (shares * self.weights) @ self.directions
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
     def score(self, shares: np.ndarray) -> np.ndarray:
-        """The similarity-weighted share of label 1 among the nearest labelled texts."""
+        """The similarity-weighted share of label 1 among the nearest labelled texts, or among all for an empty text."""
         if not len(self.labels):
             return np.full(len(shares), 0.5)
-        cosines = self.project(shares) @ self.vectors.T
+        cosines = project(shares * self.weights, self.directions) @ self.vectors.T
         k = min(NEIGHBOURS, cosines.shape[1])
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 0).astype(np.float64) ** 8 + 1e-9
-        return (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+        votes = (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+        return np.where(shares.any(axis=1), votes, self.labels.mean())
 
 
-def leading_directions(rows: np.ndarray) -> np.ndarray:
-    """The ``DIRECTIONS`` leading right singular vectors of ``rows``, as columns, by subspace iteration."""
-    basis = np.random.default_rng(7).standard_normal((rows.shape[1], DIRECTIONS + SPARE)).astype(np.float32)
-    for _ in range(ROUNDS):
-        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
-    small = rows @ basis
-    return (basis @ np.linalg.eigh(small.T @ small)[1][:, : -DIRECTIONS - 1: -1]).astype(np.float32)
+def project(rows: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """``rows`` as vectors of length 1 along ``directions``."""
+    vectors = rows @ directions
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def fit(shares: np.ndarray, labels: np.ndarray) -> QualityModel:
-    """The model of labelled texts, given as rows of ``term_shares``."""
-    weights = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + 1
-    model = QualityModel(weights, leading_directions(shares * weights), np.zeros((0, DIRECTIONS)), np.zeros(0))
-    model.vectors, model.labels = model.project(shares), labels.astype(np.float64)
-    return model
+def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over all rows of terms. Tasks add up their own, so one array each reaches the driver."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(shares).astype(np.float64) for batch in batches for shares in _blocks(batch.column(0)))
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([list(total.shape)], pa.list_(pa.int32()))],
+                                             names=["total", "shape"])
 
+    totals = rows.select("terms").mapInArrow(add, "total binary, shape array<int>").collect()
+    return sum(np.frombuffer(row["total"]).reshape(row["shape"]) for row in totals)
 
-def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the model on the texts of a fixed sample of ``labels(doc_id, label)``.
 
-    Tasks turn the sampled texts into rows of terms; only those reach the driver.
+def _blocks(terms: pa.Array) -> Iterator[np.ndarray]:
+    """Rows of terms, some at a time."""
+    for first in range(0, len(terms), 256):
+        yield np.frombuffer(b"".join(terms.slice(first, 256).to_pylist()), np.float32).reshape(-1, TERMS)
+
+
+def fit(rows: DataFrame) -> QualityModel:
+    """The model of labelled texts, given as ``rows(terms, label)``.
+
+    The terms stay on the executors. The leading directions are found by
+    subspace iteration, of which each round adds up one small matrix.
     """
+    counts = _total(rows, lambda shares: np.append((shares > 0).sum(axis=0), len(shares)))
+    if not isinstance(counts, np.ndarray):
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, DIRECTIONS), np.float32), np.zeros((0, DIRECTIONS)), np.zeros(0))
+    weights = np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + 1
+    basis = np.random.default_rng(7).standard_normal((TERMS, DIRECTIONS + SPARE)).astype(np.float32)
+    for _ in range(ROUNDS):
+        product = _total(rows, lambda shares, basis=basis: (shares * weights).T @ ((shares * weights) @ basis))
+        basis = np.linalg.qr(product)[0].astype(np.float32)
+
+    def inner(shares: np.ndarray) -> np.ndarray:
+        small = (shares * weights) @ basis
+        return small.T @ small
+
+    directions = (basis @ np.linalg.eigh(_total(rows, inner))[1][:, : -DIRECTIONS - 1: -1]).astype(np.float32)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [row.tobytes() for shares in _blocks(batch.column(0)) for row in project(shares * weights, directions)]
+            yield pa.RecordBatch.from_arrays([pa.array(short, pa.binary()), batch.column(1)], names=["vector", "label"])
+
+    found = rows.select("terms", "label").mapInArrow(vectors, "vector binary, label int").collect()
+    return QualityModel(weights, directions, np.frombuffer(b"".join(row["vector"] for row in found), np.float32).reshape(-1, DIRECTIONS),
+                        np.array([row["label"] for row in found], np.float64))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the model on the texts of a fixed sample of ``labels(doc_id, label)``."""
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.tobytes() for _, shares in term_shares(batch.column(0)) for row in shares]
@@ -114,10 +149,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     sample = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int")).orderBy(
         F.xxhash64("doc_id"), "doc_id", "label").limit(LEARN_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label").mapInArrow(
-        terms, "terms binary, label int").toArrow()
-    shares = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
-    return fit(shares, rows["label"].to_numpy())
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
+    return fit(stage(texts.mapInArrow(terms, "terms binary, label int").repartition(TERM_PARTS), "quality-terms"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -125,8 +158,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels(doc_id, label)`` marks some of ``docs``; of more than
     ``LEARN_ROWS`` a fixed sample is used, and NULL labels are left out. Without
-    any every score is 0.5. Only the text counts; NULL is an empty text, which
-    is scored like others. An earlier ``quality_score`` is replaced.
+    any every score is 0.5. Only the text counts; NULL is an empty text, and the
+    score of an empty text is the share of label 1. An earlier ``quality_score`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
     docs = docs.drop("quality_score")
