@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.llm import jobs
-from tidemark.llm.bpe import PATTERN, decode_ids, encode_texts
+from tidemark.llm.bpe import PATTERN, decode_ids, encode_texts, encoder_of
 from tidemark.llm.html import extract_main_text, main_text
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.lsh import near_vectors
@@ -242,3 +242,26 @@ def test_models_score_odd_texts_and_learn_nothing_from_nothing(spark):
     lambda docs: encode_texts(docs, RANKS)])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_remembered_word_counts_equal_whole_texts():
+    with open(RANKS, "rb") as file:
+        encoder = encoder_of(file.read())
+    pick = random.Random(1)
+    marks = ["a", "b", " ", "  ", "\n", "\t", "'s", "é", "1", ".", " x", "　", "\x1c"]
+    texts = ["".join(pick.choices(marks, k=pick.randrange(30))) for _ in range(3000)]
+    for part in (texts[:2000], texts[1000:]):
+        assert encoder.encode(part)[1].tolist() == [int(counts.sum()) for _, counts in encoder.count_words(part)]
+
+
+def test_sequences_go_on_filling_from_batch_to_batch(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        docs = documents(spark, ["a b c"] * 200 + [""] * 50).coalesce(1)
+        rows = pack_sequences(docs, (64,)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(r.doc_id for r in rows) == list(range(250))
+    assert len({r.sequence_id for r in rows if r.n_tokens}) <= 12

@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_BITS = 10
 # Pre-tokens of more bytes than this have a queue of their own.
 LONG = 256
+# Words whose token counts a worker remembers.
+KNOWN_WORDS = 1_000_000
 SLICE_CHARS = 3_000_000
 
 
@@ -61,6 +63,8 @@ class BytePairEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.wide_gap = regex.compile(r"\s ").search
+        self.word_gap = regex.compile(r" (?=\S)").split
+        self.known: dict[str, int] = {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         merges = {
             ranks[token[:k]] << 32 | ranks[token[k:]]: rank
@@ -204,6 +208,24 @@ class BytePairEncoder:
         out = ids[np.repeat(bounds[place] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
         return out, np.diff(np.append(0, ends)[np.cumsum([0, *map(len, parts)])])
 
+    def count_words(self, texts: Sequence[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+        """For each text, what lies between its single spaces and the tokens of each such part.
+
+        A part counts with the space before it, which never shares a token with
+        what comes earlier. Counts are remembered from call to call, so a word
+        is split and merged once.
+        """
+        parts = [self.word_gap(text) if self.wide_gap(text) else text.split(" ") for text in texts]
+        # The first part has no space before it and is asked for as a text of its own.
+        wanted = dict.fromkeys(chain.from_iterable(part[1:] for part in parts))
+        if len(self.known) + len(wanted) > KNOWN_WORDS:
+            self.known = {}
+        new = [word for word in wanted if word not in self.known]
+        _, counts = self.encode([part[0] for part in parts] + [" " + word for word in new])
+        self.known.update(zip(new, counts[len(parts):].tolist()))
+        for part, first in zip(parts, counts.tolist()):
+            yield part, np.fromiter(chain((first,), map(self.known.__getitem__, part[1:])), np.int64, len(part))
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tidemark.llm.bpe import BytePairEncoder, encoder_of, rank_file
 
 SCHEMA = "sequence_id string, capacity long, slot int, doc_id long, start long, n_chars long, n_tokens long, text string"
 SLICE_CHARS = 1_000_000
+# Sequences that a task may go on filling from its next batch.
+OPEN_SEQUENCES = 8
 # A character of four bytes can take as many tokens.
 LEAST_CAPACITY = 4
 
@@ -75,23 +78,39 @@ def cut_text(text: str, widths: np.ndarray, most: int) -> list[tuple[int, int, i
     return pieces
 
 
-def _pieces(texts: list[str], encoder: BytePairEncoder, most: int) -> list[tuple[int, int, int, int]]:
-    """``(text, start, characters, tokens)`` for all texts, cut where they are too long."""
-    pieces, first = [], 0
-    ends = np.cumsum([0, *map(len, texts)])
+def cut_words(words: list[str], counts: np.ndarray, encoder: BytePairEncoder, most: int) -> list[tuple[int, int, int]]:
+    """Pieces of at most ``most`` tokens, as ``(start, characters, tokens)``, of as many whole words as fit.
+
+    ``words`` lie between single spaces, and each but the first counts with the
+    space before it. A word that is too long itself is cut between its tokens.
+    """
+    tokens = np.append(0, np.cumsum(counts))
+    places = np.append(0, np.cumsum([len(word) + 1 for word in words]) - 1)
+    pieces, at = [], 0
+    while at < len(words):
+        start = int(places[at])
+        if counts[at] > most:
+            word = " " * (at > 0) + words[at]
+            widths = [len(encoder.tokens[k]) for k in encoder.encode([word])[0].tolist()]
+            pieces += [(start + first, size, n) for first, size, n in cut_text(word, np.array(widths), most)]
+            at += 1
+        else:
+            stop = int(np.searchsorted(tokens, tokens[at] + most, side="right")) - 1
+            pieces.append((start, int(places[stop]) - start, int(tokens[stop] - tokens[at])))
+            at = stop
+    return pieces
+
+
+def _pieces(ids: list[int], texts: list[str], encoder: BytePairEncoder, most: int) -> Iterator[tuple[int, int, int, int, str]]:
+    """``(doc_id, start, characters, tokens, text)`` for all texts, cut where they are too long."""
+    ends, first = np.cumsum([0, *map(len, texts)]), 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_CHARS, side="right")) - 1)
-        ids, counts = encoder.encode(texts[first:last])
-        at = 0
-        for item, n in enumerate(counts.tolist(), first):
-            if n <= most:
-                pieces.append((item, 0, len(texts[item]), n))
-            else:
-                widths = np.fromiter((len(encoder.tokens[k]) for k in ids[at: at + n].tolist()), np.int64, n)
-                pieces += [(item, *piece) for piece in cut_text(texts[item], widths, most)]
-            at += n
+        for item, (words, counts) in enumerate(encoder.count_words(texts[first:last]), first):
+            text, n = texts[item], int(counts.sum())
+            for start, size, tokens in [(0, len(text), n)] if n <= most else cut_words(words, counts, encoder, most):
+                yield ids[item], start, size, tokens, text[start: start + size]
         first = last
-    return pieces
 
 
 def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (2048, 8192, 32768), ranks: str | None = None) -> DataFrame:
@@ -100,9 +119,11 @@ def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (2048, 8192, 327
     Capacities are tokens of the byte-level BPE in the file ``ranks``, by
     default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``; ``start`` and
     ``n_chars`` are code points. Each task packs the Arrow batches it reads, so
-    nothing is shuffled and a task holds one batch. A document longer than the
-    largest capacity is cut between tokens; ``start`` orders its pieces. A NULL
-    or empty text has one empty piece. ``sequence_id`` is unique within one run.
+    nothing is shuffled and a task holds one batch. The sequences opened last
+    are packed again with the next batch. A document longer than the largest
+    capacity is cut before a word, or between tokens of a word that is itself
+    too long; ``start`` orders its pieces. A NULL or empty text has one empty
+    piece. ``sequence_id`` is unique within one run.
     """
     capacities = tuple(int(c) for c in capacities)
     if max(capacities) < LEAST_CAPACITY:
@@ -111,16 +132,20 @@ def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (2048, 8192, 327
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder = TaskContext.get().partitionId(), encoder_of(table.value)
-        for k, batch in enumerate(batches):
-            ids = batch.column(0).to_pylist()
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            pieces = _pieces(texts, encoder, max(capacities))
-            rows = []
-            for n, (capacity, content) in enumerate(best_fit([piece[3] for piece in pieces], capacities)):
-                for slot, piece in enumerate(content):
-                    item, start, length, tokens = pieces[piece]
-                    rows.append((f"{task}-{k}-{n}", capacity, slot, ids[item], start, length, tokens,
-                                 texts[item][start: start + length]))
+        held: list[tuple[int, int, int, int, str]] = []
+        for k, batch in enumerate(chain(batches, (None,))):
+            pieces = held
+            if batch is not None:
+                texts = [x or "" for x in batch.column(1).to_pylist()]
+                pieces = held + list(_pieces(batch.column(0).to_pylist(), texts, encoder, max(capacities)))
+            sequences, held = best_fit([piece[3] for piece in pieces], capacities), []
+            if batch is not None:
+                # Empty texts take no room, so a sequence may have any number of them.
+                last = sequences[-OPEN_SEQUENCES:]
+                held = [pieces[piece] for capacity, content in last if len(content) <= capacity for piece in content]
+                sequences[-OPEN_SEQUENCES:] = [(capacity, content) for capacity, content in last if len(content) > capacity]
+            rows = [(f"{task}-{k}-{n}", capacity, slot, *pieces[piece])
+                    for n, (capacity, content) in enumerate(sequences) for slot, piece in enumerate(content)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (
