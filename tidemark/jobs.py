@@ -8,12 +8,13 @@ DataFrame; jobs that also publish (views, extracts, warehouse tables) say so.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.window import market_volatility as _market_volatility
-from tidemark.plans import governance, history, report
+from tidemark.plans import governance, history, report, risk_bands, splits
 from tidemark.sources.tables import Tables
 
 
@@ -555,3 +556,21 @@ def approx_distinct_symbols_loaded(spark: SparkSession, base: str) -> DataFrame:
 def symbol_volatility_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol and month: mean and peak 30-row volatility and flagged days."""
     return report.symbol_volatility_trend(_stored_report(spark, base))
+
+
+def split_adjusted_report(spark: SparkSession, base: str) -> DataFrame:
+    """The exception report on closes adjusted for suspected stock splits."""
+    t = Tables(spark, base)
+    return splits.split_adjusted_report(t.market_bars, t.asset_master, t.governance_audits)
+
+
+def risk_bands_by_period(spark: SparkSession, base: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Volatility bands, violations and symbols of date ranges, by default of every calendar month, quarter and year.
+
+    Writes one summary a trading date as a table, and answers from that alone.
+    """
+    from tidemark.session import new_work_dir
+    from tidemark.sources.warehouse import write_table
+
+    summaries = write_table(spark, risk_bands.daily_summaries(_stored_report(spark, base)), new_work_dir(spark, "tables/daily_risk"))
+    return risk_bands.risk_bands(summaries, ranges)
