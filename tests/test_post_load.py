@@ -55,6 +55,31 @@ def test_end_of_day_exceptions_equal_full_report_rows(after):
     assert not compare(got.collect(), want.collect(), got.columns)
 
 
+def test_evidence_holds_each_frame_and_its_suppliers(after):
+    report_rows = after.new_report().where("volatility_percentage > 5")
+    violations = report_rows.withColumn("is_compliance_violation", F.lit(1))
+    got = {(r.trading_symbol, r.trading_date, r.bar_date): r for r in after.violation_evidence(violations).collect()}
+    history, supplier = {}, {}
+    for r in after.bars.collect():
+        history.setdefault(r.trading_symbol, []).append((r.trading_date, r.close_price, r.pipeline_run_id))
+    for r in sorted(after.eod.accepted_bars.collect(), key=lambda r: (r.landed_at, r.payload_id, r.record_pos)):
+        supplier[r.trading_symbol, r.trading_date] = r.payload_id
+    keys = [(r.trading_symbol, r.trading_date) for r in violations.collect()]
+    expected = 0
+    for symbol, date in keys:
+        frame = sorted((bar for bar in history[symbol] if bar[0] <= date), key=lambda bar: bar[0])[-30:]
+        closes = [float(close) for _, close, _ in frame if close is not None]
+        mean = sum(closes) / len(closes)
+        spread = sum((close - mean) ** 2 for close in closes)
+        expected += len(frame)
+        for bar_date, close, run in frame:
+            row = got[symbol, date, bar_date]
+            assert (row.close_price, row.pipeline_run_id, row.payload_id) == (close, run, supplier.get((symbol, bar_date)))
+            share = None if close is None else (float(close) - mean) ** 2 / spread
+            assert row.variance_share == (share if share is None else pytest.approx(share, abs=1e-9))
+    assert keys and len(got) == expected
+
+
 def test_window_job_equals_full_report_rows(spark):
     base = data_dir("sf0.001")
     got = jobs.exception_report_window(spark, base)

@@ -533,6 +533,11 @@ def desk_risk_trend(spark: SparkSession, base: str) -> DataFrame:
     return _after(spark, base).desk_risk_trend()
 
 
+def violation_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Every price behind each violation after the loads, with its payload and its share in the volatility."""
+    return _after(spark, base).violation_evidence()
+
+
 def restated_bars(spark: SparkSession, base: str) -> DataFrame:
     """Stored bars whose close or volume the feed restates."""
     return _after(spark, base).restated_bars()

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.risk import WIDE, close_ticks
 from tidemark.operators.window import rolling_close_stats
 from tidemark.plans import report
 from tidemark.plans.loads import EndOfDay
@@ -191,6 +192,32 @@ class AfterLoad:
             F.col("n_is_compliance_violation").alias("new_violation"),
         ).where(F.col("change").isNotNull())
 
+    def violation_evidence(self, exceptions: DataFrame | None = None) -> DataFrame:
+        """Every bar in the frame of every violation, the payload it came from and its share in the variance.
+
+        Bars are numbered within their symbol, and a violation is turned into the
+        30 numbers of its frame, so that an equality join finds its bars. Only
+        symbols in violation are numbered. The share is exact up to its last
+        division, as closes are added up in whole ticks.
+        """
+        exceptions = self.end_of_day_exceptions() if exceptions is None else exceptions
+        violations = self.eod._keep("violations", report.compliance_violations(exceptions).select(*KEY))
+        bars = self.bars.select(*KEY, "close_price", "pipeline_run_id").join(violations.select(SYMBOL).distinct(), SYMBOL, "left_semi")
+        numbered = rolling_close_stats(bars, report.DEFAULT_ROWS).withColumn(
+            "_k", F.row_number().over(Window.partitionBy(SYMBOL).orderBy(DATE)))
+        frames = numbered.join(violations, KEY, "left_semi").select(
+            *KEY, "_n", "_s", "_q",
+            F.explode(F.sequence(F.greatest(F.col("_k") - (report.DEFAULT_ROWS - 1), F.lit(1)), F.col("_k"))).alias("_k"))
+        suppliers = self.eod.accepted_bars.groupBy(SYMBOL, F.col(DATE).alias("bar_date")).agg(
+            F.max_by("payload_id", F.struct("landed_at", "payload_id", "record_pos")).alias("payload_id"))
+        evidence = frames.join(
+            numbered.select(SYMBOL, F.col(DATE).alias("bar_date"), "close_price", "pipeline_run_id", "_k"), [SYMBOL, "_k"])
+        n, total = F.col("_n").cast(WIDE), F.col("_s").cast(WIDE)
+        off = (n * close_ticks(F.col("close_price")) - total).cast("double")
+        share = off * off / F.col("_n") / (n * F.col("_q").cast(WIDE) - total * total).cast("double")
+        return evidence.join(suppliers, [SYMBOL, "bar_date"], "left").select(
+            *KEY, "bar_date", "close_price", "payload_id", "pipeline_run_id", share.alias("variance_share"))
+
     def restated_bars(self) -> DataFrame:
         """Stored bars whose close or volume the landed feed restates."""
         folded = self.eod.collapsed_bars()
