@@ -265,3 +265,13 @@ def test_sequences_go_on_filling_from_batch_to_batch(spark):
         spark.conf.set(size, before)
     assert sorted(r.doc_id for r in rows) == list(range(250))
     assert len({r.sequence_id for r in rows if r.n_tokens}) <= 12
+
+
+@pytest.mark.parametrize("operator", [drop_repeated_lines, redact_secrets])
+def test_columns_of_any_name_are_kept(spark, operator):
+    # A made-up credential.
+    docs = documents(spark, ["token: hunter22"] * 12)
+    names = ["_doc", "_Common", "_kept", "_hash", "_spans", "spans", "line", "text_hash"]
+    rows = operator(docs.withColumns({name: F.lit(name) for name in names})).collect()
+    assert len(rows) == 12 and all(r[name] == name for r in rows for name in names)
+    assert {r.text for r in rows} == {r.text for r in operator(docs).collect()}

@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import unused_names
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -31,6 +33,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, copies_count: bool
     id count as one document together. All other columns are kept; an earlier
     ``n_lines`` or ``n_dropped`` is replaced.
     """
+    doc, shared, rest = unused_names(docs, "_doc", "_common", "_kept")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     counted = F.col("doc_id") if copies_count else F.xxhash64(F.coalesce("text", F.lit("")))
     hashes = docs.select("doc_id", F.struct(counted).alias("counted"), F.explode(F.array_distinct(F.transform(lines, _key_hash))).alias("line"))
@@ -39,13 +42,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, copies_count: bool
     common = hashes.groupBy("line").agg(F.countDistinct("counted").alias("docs")).where(F.col("docs") >= min_docs)
     found = (
         hashes.join(common, "line", "left_semi")
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_common"))
+        .groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(shared))
     )
-    kept = F.when(F.col("_common").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_common", _key_hash(x)), F.lit(False))))
+    kept = F.when(F.col(shared).isNull(), lines).otherwise(
+        F.filter(lines, lambda x: ~F.coalesce(F.array_contains(shared, _key_hash(x)), F.lit(False))))
     return (
-        docs.join(found, docs.doc_id.eqNullSafe(found["_doc"]), "left")
-        .withColumns({"_kept": kept, "n_lines": F.size(lines).cast("long")})
-        .withColumns({"n_dropped": F.col("n_lines") - F.size("_kept"), "text": F.array_join("_kept", "\n")})
-        .drop("_doc", "_common", "_kept")
+        docs.join(found, docs.doc_id.eqNullSafe(found[doc]), "left")
+        .withColumns({rest: kept, "n_lines": F.size(lines).cast("long")})
+        .withColumns({"n_dropped": F.col("n_lines") - F.size(rest), "text": F.array_join(rest, "\n")})
+        .drop(doc, shared, rest)
     )

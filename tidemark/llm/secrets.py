@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import stage, unused_names
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # A shorter run can't hold a longer match, so these lengths can stand in the pattern.
@@ -126,10 +126,11 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
     Overlapping findings are masked as one. Texts without any are returned as
     they are.
     """
+    doc, text_hash, spans = unused_names(docs, "_doc", "_hash", "_spans")
     found = find_secrets(docs, **options).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "spans").dropDuplicates(["_doc", "_hash"])
+        F.col("doc_id").alias(doc), F.col("text_hash").alias(text_hash), F.col("spans").alias(spans)).dropDuplicates([doc, text_hash])
     masked = F.aggregate(
-        "_spans",
+        spans,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["stop"]).alias("at"),
@@ -139,6 +140,6 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
         lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))),
     )
     joined = docs.join(
-        found.withColumnRenamed("spans", "_spans"),
-        docs.doc_id.eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce(docs.text, F.lit(""))) == F.col("_hash")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+        found,
+        docs.doc_id.eqNullSafe(F.col(doc)) & (F.xxhash64(F.coalesce(docs.text, F.lit(""))) == F.col(text_hash)), "left")
+    return joined.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)

@@ -16,3 +16,13 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, f"corpus/{purpose}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores added until no column of ``df`` has them."""
+    taken, free = {column.lower() for column in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
