@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.operators.assets import EARLIEST
-from tidemark.plans import report
+from tidemark.plans import loads, report
 from tidemark.plans.corrections import refused_table, retry_refused, withdraw_run
 from tidemark.plans.daily import EVENTS, business_days, run_days
 from tidemark.plans.loads import EndOfDay
 from tidemark.schemas import TABLE_SCHEMAS, WAREHOUSE_SPECS
+from tidemark.sources.feeds import parse_price_feed
 from tidemark.sources.tables import Tables
 from tidemark.sources.warehouse import Log, open_warehouse
 
@@ -114,6 +115,23 @@ def test_days_end_like_full_loads_up_to_their_cut_off(spark, small, tmp_path):
     assert run_days(some, wh).count() == 3
 
 
+def test_new_payloads_are_parsed_once_for_all_days(spark, tmp_path, monkeypatch):
+    """Made-up runs on three days, with one payload each."""
+    t, parsed = Tables(spark, "unused"), []
+    starts = [dt.datetime(2024, 5, day, 20) for day in (1, 2, 3)]
+    record = '{"trading_symbol":"A","date":"%s","open":1,"high":1,"low":1,"close":1,"volume":1}'
+    tables = {
+        "asset_master": [("A", "A Ltd", dt.datetime(2024, 1, 1), "r0")],
+        "eod_runs": [(f"r{k}", "x", start.date(), start, start) for k, start in enumerate(starts, 1)],
+        "price_feed": [(k, f"r{k}", "A", start, 0, record % start.date()) for k, start in enumerate(starts, 1)],
+    }
+    t._cache = {name: spark.createDataFrame(tables.get(name, []), schema) for name, schema in TABLE_SCHEMAS.items()}
+    monkeypatch.setattr(loads, "parse_price_feed", lambda feed: parsed.append(feed) or parse_price_feed(feed))
+    days = run_days(t, warehouse(t, tmp_path)).orderBy("run_date").collect()
+    assert [(day["bars"], day["audits"], day["reported"]) for day in days] == [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+    assert len(parsed) == 1
+
+
 def test_a_late_audit_takes_its_place_before_later_runs(spark, tmp_path):
     """Made-up runs of two desks on one day: the payload of the first lands a day late."""
     t, day = Tables(spark, "unused"), dt.date(2024, 5, 1)

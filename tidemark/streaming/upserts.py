@@ -135,14 +135,4 @@ def stream_violation_alerts(spark: SparkSession, stream: DataFrame, tables: Tabl
 
 def violation_alerts(after) -> DataFrame:
     """Report rows of the loaded tables that the loads made violations."""
-    delta = after.report_delta().where(F.col("new_violation") == 1).select(
-        "trading_symbol", "trading_date"
-    )
-    bars, assets, audits = after.new_tables()
-    symbols = delta.select("trading_symbol").distinct()
-    from tidemark.plans import report
-
-    rep = report.exception_report(
-        bars.join(symbols, "trading_symbol", "left_semi"), assets, audits
-    )
-    return rep.join(delta, ["trading_symbol", "trading_date"], "left_semi")
+    return after.compared_reports().where(F.col("new.is_compliance_violation") == 1).select("new.*")
