@@ -50,3 +50,17 @@ def test_a_run_that_is_not_listed_knows_stored_symbols(spark):
     eod = EndOfDay(t)
     assert [r.payload_id for r in eod.accepted_bars.collect()] == [0]
     assert [(r.payload_id, r.reason) for r in eod.rejected_payloads.collect()] == [(1, "unknown_symbol")]
+
+
+def test_parsed_records_of_a_symbol_share_a_task(spark):
+    # Made-up records: ten payloads for each of five symbols.
+    feed = spark.range(500).selectExpr(
+        "id div 10 payload_id", "'r' run_id", "concat('S', id div 100) requested_symbol", "timestamp_ntz'2024-05-01 00:00:00' landed_at",
+        "cast(id % 10 as int) record_pos", """concat('{"close":', id, '}') record""")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parsed = parse_price_feed(feed.union(feed)).withColumn("task", F.spark_partition_id())
+        tasks = parsed.groupBy("requested_symbol").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+        assert {tuple(row) for row in tasks.collect()} == {(f"S{k}", 100, 1) for k in range(5)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
