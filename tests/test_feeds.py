@@ -64,3 +64,16 @@ def test_parsed_records_of_a_symbol_share_a_task(spark):
         assert {tuple(row) for row in tasks.collect()} == {(f"S{k}", 100, 1) for k in range(5)}
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_complete_records_are_not_read_again_for_their_keys(spark):
+    record = '{"trading_symbol":"AAA","date":"2026-01-05","open":1.0000499999999999,"high":2,"low":1,"close":2,"volume":%s}'
+    # Made up for the test: the second record has a volume that is no number.
+    rows = spark.createDataFrame([(1, "r", "AAA", None, n, record % volume) for n, volume in enumerate(("7", '"many"'))],
+                                 "payload_id long, run_id string, requested_symbol string, landed_at timestamp_ntz, record_pos int, record string")
+    parsed = parse_price_feed(rows)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "THEN coalesce(static_invoke(JsonExpressionUtils.jsonObjectKeys(" in plan
+    found = parsed.orderBy("record_pos").collect()
+    assert [(str(r["open_price"]), r["volume"] is None, r["bad_value"], r["absent_fields"]) for r in found] == [
+        ("1.0000", False, False, []), ("1.0000", True, True, [])]
