@@ -3,6 +3,8 @@
 import datetime as dt
 
 from tidemark.operators import assets
+from tidemark.plans.loads import EndOfDay
+from tidemark.sources.tables import Tables
 
 START = dt.datetime(2026, 1, 5, 18)
 
@@ -37,3 +39,16 @@ def test_watch_lists_are_not_broadcast(spark):
     joins = [line for line in plan.splitlines() if "Join [run_id" in line and ", trading_symbol" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
     assert [r["company_name"] for r in rows.collect()] == ["Alpha"]
+
+
+def test_load_summary_needs_only_the_status_of_payloads(spark, tmp_path):
+    status = spark.createDataFrame(
+        [(1, "r", "AAA", START, "accepted", None, 3), (2, "r", "AAA", START, "rejected", "bad_value", 5),
+         (3, "r", "BBB", START, "rejected", "bad_value", 4), (4, "r", "CCC", START, "unusable", None, 0)],
+        "payload_id long, run_id string, requested_symbol string, landed_at timestamp_ntz, status string, reason string, records long")
+    watched = spark.createDataFrame([("r", s) for s in ("AAA", "BBB", "CCC", "DDD")], "run_id string, trading_symbol string")
+    # The folder holds no table: only the given frames can be read.
+    tables = Tables(spark, str(tmp_path)).replaced(watch_lists=watched)
+    rows = EndOfDay(tables, payload_status=status).load_summary().collect()
+    assert sorted((r["trading_symbol"], r["rows_loaded"], r["status"]) for r in rows) == [
+        ("AAA", 3, "loaded"), ("BBB", 0, "rejected"), ("CCC", 0, "empty"), ("DDD", 0, "not_fetched")]
