@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.loads import EndOfDay
 from tidemark.sources.feeds import parse_price_feed, unusable_payloads
 from tidemark.sources.tables import Tables, table_path
-from tidemark.sources.warehouse import Warehouse, in_months, months_of
+from tidemark.sources.warehouse import Warehouse, in_months, months_of, write_table
 from tidemark.streaming.landing import LandedState, run_to_end
 
 
@@ -53,8 +53,7 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
         state.land(price, epoch_id)
         parse_price_feed(price).write.mode("overwrite").parquet(
             state.path("parsed", f"epoch={epoch_id}"))
-        parsed_all = spark.read.parquet(state.path("parsed")).drop("epoch").dropDuplicates(
-            ["payload_id", "record_pos"])
+        parsed_all = spark.read.parquet(state.path("parsed")).drop("epoch")
         touched = price.select("payload_id").distinct()
         months = months_of(parsed_all.join(touched, "payload_id", "left_semi"), "trading_date")
         # A payload without any valid date touches no month but needs its verdict too.
@@ -62,15 +61,16 @@ def stream_price_feed_upsert(spark: SparkSession, stream: DataFrame, tables: Tab
         raw = state.feed("price").join(payloads, "payload_id", "left_semi")
         eod = EndOfDay(
             state.tables(tables, ("price",)), stage=False,
-            parsed_price=parsed_all.join(payloads, "payload_id", "left_semi"),
+            parsed_price=parsed_all.join(payloads, "payload_id", "left_semi").dropDuplicates(["payload_id", "record_pos"]),
             unusable=unusable_payloads(raw, tables.symbol_feed.limit(0)),
             known=known,
         )
-        eod.rejected_payloads.write.mode("overwrite").parquet(
-            state.path("quarantine", f"epoch={epoch_id}"))
+        eod.rejected_payloads = write_table(spark, eod.rejected_payloads, state.path("quarantine", f"epoch={epoch_id}"), "overwrite")
         stored = tables.market_bars.where(in_months("trading_date", months))
-        eod.__dict__["accepted_bars"] = eod.accepted_bars.where(in_months("trading_date", months))
-        wh.rewrite_months("market_bars", months, eod.loaded_bars(stored))
+        # The merge takes one row of each key, so a row that landed again needs no removal.
+        eod.parsed_price = parsed_all.where(in_months("trading_date", months))
+        merged = in_months("trading_date", months_of(eod.accepted_bars, "trading_date"))
+        wh.rewrite_months("market_bars", months, eod.loaded_bars(stored.where(merged), all_touched=True).unionByName(stored.where(~merged)))
 
     run_to_end(stream, state, on_batch)
     return wh.table("market_bars")
