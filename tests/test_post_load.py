@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tests.compare import compare
 from tests.conftest import data_dir
 from tidemark import jobs
-from tidemark.plans import report
+from tidemark.plans import loads, report
 from tidemark.plans.loads import EndOfDay
 from tidemark.plans.post_load import AfterLoad, frame_fingerprint
 from tidemark.plans.writes import refresh_extract
 from tidemark.schemas import REPORT_SPEC
 from tidemark.sources.tables import Tables
 from tidemark.sources.warehouse import VersionedTable, months_of
+from tidemark.streaming.landing import LANDED_FEED, as_landed
+from tidemark.streaming.upserts import stream_violation_alerts
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -55,6 +57,33 @@ def test_end_of_day_exceptions_equal_full_report_rows(after):
     assert not compare(got.collect(), want.collect(), got.columns)
 
 
+def test_new_violations_are_the_changed_keys_in_violation(after):
+    got = after.new_violations()
+    want = after.compared_reports().where("new.is_compliance_violation = 1").select("new.*")
+    assert not compare(got.collect(), want.collect(), got.columns)
+
+
+def test_reports_merge_only_the_closes(spark):
+    after = AfterLoad(EndOfDay(Tables(spark, data_dir("sf0.001"))))
+    closes = after.new_tables()[0]
+    assert closes.columns == ["trading_symbol", "trading_date", "close_price"]
+    assert not compare(closes.collect(), after.bars.select(*closes.columns).collect(), closes.columns)
+
+
+def test_alerts_parse_prices_only_as_they_land(spark, tmp_path, monkeypatch):
+    tables = Tables(spark, data_dir("sf0.001"))
+    as_landed(tables.price_feed, tables.symbol_feed).repartition(2, "payload_id").write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(LANDED_FEED).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
+    want = AfterLoad(EndOfDay(tables)).new_violations().collect()
+
+    def parse_again(feed):
+        raise AssertionError("landed prices are parsed again")
+
+    monkeypatch.setattr(loads, "parse_price_feed", parse_again)
+    got = stream_violation_alerts(spark, stream, tables, str(tmp_path / "state"))
+    assert not compare(got.collect(), want, got.columns)
+
+
 def test_evidence_holds_each_frame_and_its_suppliers(after):
     report_rows = after.new_report().where("volatility_percentage > 5")
     violations = report_rows.withColumn("is_compliance_violation", F.lit(1))

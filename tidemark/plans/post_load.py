@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.risk import WIDE, close_ticks
+from tidemark.functions.risk import WIDE, close_ticks, volatility_exceeds
 from tidemark.operators.window import rolling_close_stats
 from tidemark.plans import report
 from tidemark.plans.loads import EndOfDay
@@ -56,19 +56,30 @@ class AfterLoad:
         if after:
             self.bars, self.assets, self.audits = (after[name] for name in ("market_bars", "asset_master", "governance_audits"))
 
-    def _merged(self, name: str, stored: DataFrame, incoming: DataFrame, merge) -> DataFrame:
-        """A loaded fact table: the months that incoming rows touch, merged and staged, and the stored rest."""
+    def _merged(self, name: str, stored: DataFrame, incoming: DataFrame, merge, part: str | None = None) -> DataFrame:
+        """A loaded fact table: the months that incoming rows touch, merged and staged, and the stored rest.
+
+        ``part`` names what is merged if it isn't the whole table.
+        """
         date = WAREHOUSE_SPECS[name].date_column
         months = months_of(incoming, date)
         if not months:
             return stored
-        changed = self.eod._keep(f"loaded_{name}", merge(stored.where(in_months(date, months)), all_touched=True))
+        changed = self.eod._keep(f"loaded_{part or name}", merge(stored.where(in_months(date, months)), all_touched=True))
         return changed.unionByName(stored.where(~in_months(date, months)))
 
     @cached_property
     def bars(self) -> DataFrame:
         return self._merged("market_bars", self.t.market_bars, self.eod.accepted_bars, self.eod.loaded_bars)
 
+    @cached_property
+    def closes(self) -> DataFrame:
+        """The loaded bars' closes. The reports need no more, so other columns are only merged for ``bars``."""
+        columns = [*KEY, "close_price"]
+        if "bars" in self.__dict__:
+            return self.bars.select(*columns)
+        return self._merged("market_bars", self.t.market_bars.select(*columns), self.eod.accepted_bars, self.eod.loaded_closes, "closes")
+
     @cached_property
     def audits(self) -> DataFrame:
         return self._merged("governance_audits", self.t.governance_audits, self.eod.applied_audits,
@@ -79,8 +90,8 @@ class AfterLoad:
         return self.eod._keep("loaded_assets", self.eod.loaded_assets())
 
     def new_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The loaded bars, dimension and audits."""
-        return self.bars, self.assets, self.audits
+        """The loaded closes, dimension and audits."""
+        return self.closes, self.assets, self.audits
 
     def old_report(self) -> DataFrame:
         return report.exception_report(self.t.market_bars, self.t.asset_master, self.t.governance_audits)
@@ -142,12 +153,12 @@ class AfterLoad:
     def _kept_starts(self) -> DataFrame:
         return self.eod._keep("change_starts", self.change_starts())
 
-    def _framed_report(self, bars, assets, audits, starts: DataFrame) -> DataFrame:
-        """Report rows dated on or after each symbol's start, with a fingerprint of each frame's closes.
+    @staticmethod
+    def _rows_since(bars: DataFrame, starts: DataFrame) -> DataFrame:
+        """The closes from each symbol's start on, plus the 29 rows before it (a per-symbol top-k).
 
-        Only the rows from the start on, plus the 29 rows before it (a
-        per-symbol top-k), enter the window, so the work follows the changed
-        part of the history rather than its whole length.
+        Only these need to enter a window for the report rows from the start on,
+        so the work follows the changed part of the history rather than its whole length.
         """
         scoped = bars.select(SYMBOL, DATE, "close_price").join(starts, SYMBOL, "inner")
         after = scoped.where(F.col(DATE) >= F.col("_start"))
@@ -158,22 +169,26 @@ class AfterLoad:
             .where(F.col("_rn") < 30)
             .drop("_rn")
         )
-        rows = after.unionByName(lead_in)
-        stats = rolling_close_stats(rows, 30)
+        return after.unionByName(lead_in)
+
+    def _framed_report(self, bars, assets, audits, starts: DataFrame) -> DataFrame:
+        """Report rows dated on or after each symbol's start, with a fingerprint of each frame's closes."""
+        stats = rolling_close_stats(self._rows_since(bars, starts), 30)
         stats = stats.withColumn("_frame", frame_fingerprint("close_price", 30))
         stats = stats.where(F.col(DATE) >= F.col("_start"))
         return report.join_report(stats, assets, audits, extra=("_frame",)).select(
             *REPORT_COLUMNS, "_frame"
         )
 
-    def compared_reports(self) -> DataFrame:
+    def compared_reports(self, starts: DataFrame | None = None) -> DataFrame:
         """Keys added, removed or changed, with the old flag and the whole new report row as ``new``.
 
         Only keys on or after each symbol's change start are compared (see
         ``change_starts``); the frame comparison uses a fingerprint of each row's
-        ordered list of 30 closes, NULLs equal to NULLs.
+        ordered list of 30 closes, NULLs equal to NULLs. ``starts`` may give later
+        dates, of fewer symbols, to compare from.
         """
-        starts = self._kept_starts
+        starts = self._kept_starts if starts is None else starts
         old = self._framed_report(self.t.market_bars, self.t.asset_master,
                                   self.t.governance_audits, starts)
         new = self._framed_report(*self.new_tables(), starts)
@@ -192,6 +207,22 @@ class AfterLoad:
         return self.compared_reports().select(
             *KEY, "change", "old_violation", F.col("new.is_compliance_violation").alias("new_violation"))
 
+    def new_violations(self) -> DataFrame:
+        """Report rows of the loaded tables that the loads made violations.
+
+        Few rows are in violation. They are found first, from the loaded tables
+        alone, and the reports are only compared for their symbols, from each
+        symbol's first violation on.
+        """
+        closes, assets, audits = self.new_tables()
+        stats = rolling_close_stats(self._rows_since(closes, self._kept_starts), report.DEFAULT_ROWS)
+        volatile = stats.where((F.col(DATE) >= F.col("_start")) & volatility_exceeds(
+            F.col("_n"), F.col("_s"), F.col("_q"), report.DEFAULT_MAX_VOLATILITY))
+        poor = audits.where(F.col("internal_score") < F.lit(report.DEFAULT_MIN_SCORE)).select(SYMBOL, F.col("audit_date").alias(DATE))
+        found = volatile.select(*KEY).join(poor, KEY, "left_semi")
+        firsts = self.eod._keep("first_violations", found.groupBy(SYMBOL).agg(F.min(DATE).alias("_start")))
+        return self.compared_reports(firsts).where(F.col("new.is_compliance_violation") == 1).select("new.*")
+
     def violation_evidence(self, exceptions: DataFrame | None = None) -> DataFrame:
         """Every bar in the frame of every violation, the payload it came from and its share in the variance.
 
@@ -200,9 +231,10 @@ class AfterLoad:
         symbols in violation are numbered. The share is exact up to its last
         division, as closes are added up in whole ticks.
         """
+        loaded = self.bars  # merged first, as the report then takes its closes from it
         exceptions = self.end_of_day_exceptions() if exceptions is None else exceptions
         violations = self.eod._keep("violations", report.compliance_violations(exceptions).select(*KEY))
-        bars = self.bars.select(*KEY, "close_price", "pipeline_run_id").join(violations.select(SYMBOL).distinct(), SYMBOL, "left_semi")
+        bars = loaded.select(*KEY, "close_price", "pipeline_run_id").join(violations.select(SYMBOL).distinct(), SYMBOL, "left_semi")
         numbered = rolling_close_stats(bars, report.DEFAULT_ROWS).withColumn(
             "_k", F.row_number().over(Window.partitionBy(SYMBOL).orderBy(DATE)))
         frames = numbered.join(violations, KEY, "left_semi").select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.loads import EndOfDay
+from tidemark.session import symbols_together
 from tidemark.sources.feeds import parse_price_feed, unusable_payloads
 from tidemark.sources.tables import Tables, table_path
 from tidemark.sources.warehouse import Warehouse, in_months, months_of, write_table
@@ -114,10 +115,10 @@ def stream_violation_alerts(spark: SparkSession, stream: DataFrame, tables: Tabl
                             state_root: str) -> DataFrame:
     """Raise alerts for report rows that the landed data turns into violations.
 
-    Each micro-batch recomputes the report delta for the symbols the landed
-    data touches and keeps the keys whose new flag is 1, with the new
-    report's columns; the final table is the set of violations the loads
-    caused.
+    Each micro-batch's prices are parsed once, as they land. The alerts are then
+    the violations of the report on the tables as loaded by now that the stored
+    report lacks or derives from other values; the final table is the set of
+    violations the loads caused.
     """
     from tidemark.plans.post_load import AfterLoad
 
@@ -125,14 +126,12 @@ def stream_violation_alerts(spark: SparkSession, stream: DataFrame, tables: Tabl
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         state.land(batch, epoch_id)
-        after = AfterLoad(EndOfDay(state.tables(tables, ("price", "symbol")), stage=True))
-        alerts = violation_alerts(after)
-        _replace(spark, alerts, state, "alerts", epoch_id)
+        parse_price_feed(batch.where(F.col("feed") == "price")).write.mode("overwrite").parquet(state.path("parsed", f"epoch={epoch_id}"))
+        # A row that landed again changes neither a payload's verdict nor a merge.
+        parsed = spark.read.parquet(state.path("parsed")).drop("epoch")
+        after = AfterLoad(EndOfDay(state.tables(tables, ("price", "symbol")), parsed_price=parsed))
+        with symbols_together(spark):
+            _replace(spark, after.new_violations(), state, "alerts", epoch_id)
 
     run_to_end(stream, state, on_batch)
     return read_current(spark, state, "alerts")
-
-
-def violation_alerts(after) -> DataFrame:
-    """Report rows of the loaded tables that the loads made violations."""
-    return after.compared_reports().where(F.col("new.is_compliance_violation") == 1).select("new.*")
