@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from tests.conftest import data_dir
+from tidemark import jobs
 from tidemark.operators import assets
 from tidemark.plans.loads import EndOfDay
 from tidemark.sources.tables import Tables
@@ -41,6 +43,32 @@ def test_watch_lists_are_not_broadcast(spark):
     assert [r["company_name"] for r in rows.collect()] == ["Alpha"]
 
 
+def test_symbol_lists_are_joined_once(spark):
+    _, _, _, runs = _inputs(spark)
+    symbols = spark.createDataFrame(
+        [("r", 1, START, k, symbol, None, name, "company_name") for k, (symbol, name) in enumerate(
+            [("AAA", "Alpha"), ("AAA", None), ("CCC", "Gamma"), (None, "Nameless")])],
+        "run_id string, payload_id long, landed_at timestamp_ntz, record_pos int, trading_symbol string, "
+        "registrant_name string, company_name string, name_field string")
+    watched = spark.createDataFrame([("r", s) for s in ("AAA", "AAA", "BBB", "DDD", None)], "run_id string, trading_symbol string")
+    names = spark.createDataFrame(
+        [("AAA", "Unused"), ("BBB", "Beta"), ("BBB", None), (None, "Nobody")], "trading_symbol string, company_name string")
+    usability = assets.feed_usability(symbols, runs)
+    rows = assets.feed_batches(symbols, watched, names, usability)
+    apart = assets.usable_feed_rows(symbols, watched, usability).unionByName(assets.feed_gap_fill(symbols, watched, names, usability))
+    assert rows.columns == apart.columns
+    assert sorted(map(str, rows.collect())) == sorted(map(str, apart.collect()))
+    assert {(r["trading_symbol"], r["company_name"]) for r in rows.collect()} == {
+        ("AAA", "Alpha"), ("AAA", None), ("BBB", "Beta"), ("BBB", None)}
+
+
+def test_withdrawal_derives_no_batch_again(spark, monkeypatch):
+    calls, derive = [], assets.feed_batches
+    monkeypatch.setattr(assets, "feed_batches", lambda *given: calls.append(1) or derive(*given))
+    jobs.withdraw_run(spark, data_dir("sf0.001")).collect()
+    assert len(calls) == 1
+
+
 def test_load_summary_needs_only_the_status_of_payloads(spark, tmp_path):
     status = spark.createDataFrame(
         [(1, "r", "AAA", START, "accepted", None, 3), (2, "r", "AAA", START, "rejected", "bad_value", 5),

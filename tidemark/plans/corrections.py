@@ -86,7 +86,7 @@ def withdraw_run(eod: EndOfDay, wh: Warehouse, run_id: str | None = None) -> Dat
     t = eod.t
     rest = EndOfDay(
         t.replaced(eod_runs=others(t.eod_runs), watch_lists=others(t.watch_lists)),
-        parsed_symbols=others(eod.parsed_symbols))
+        parsed_symbols=others(eod.parsed_symbols), feed_rows=others(eod.batches.feed_rows))
     # Without a run, symbols can only become known later: nothing else is accepted than before.
     starts = t.eod_runs.select(RUN, "started_at")
     symbols = others(eod.accepted_bars).select(PAYLOAD, RUN, SYMBOL).distinct().join(starts, RUN, "left")
